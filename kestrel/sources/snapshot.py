@@ -43,22 +43,23 @@ def publish(
     tables: dict[str, DataFrame],
     version: int | None = None,
     json_tables: tuple[str, ...] = (),
-) -> tuple[int, dict[str, int]]:
+    count_rows: bool = True,
+) -> tuple[int, dict[str, int | None]]:
     """Write ``tables`` as one new version (or as ``version``) and commit it.
 
     Returns the version and the row count of every written table, counted from
-    the written files.
+    the written files (None when ``count_rows`` is off).
     """
     if version is None:
         current = latest_version(spark, root)
         version = 1 if current is None else current + 1
-    rows: dict[str, int] = {}
+    rows: dict[str, int | None] = {}
     for name, df in tables.items():
         path = version_path(root, version, name)
         df.write.mode("overwrite").parquet(path)
         if name in json_tables:
             df.write.mode("overwrite").json(version_path(root, version, f"{name}_json"))
-        rows[name] = spark.read.parquet(path).count()
+        rows[name] = spark.read.parquet(path).count() if count_rows else None
     entry = spark.createDataFrame(
         [(version, name, n) for name, n in rows.items()], "version int, table_name string, rows bigint"
     )
