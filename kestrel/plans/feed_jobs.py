@@ -1,7 +1,10 @@
 """Football jobs over the stored ``match_feed``, ``players`` and ``teams`` tables.
 
 ``League`` builds the shared intermediate results lazily, so each job's plan holds
-only the branches it needs and Catalyst prunes the rest.
+only the branches it needs.  The two results that most jobs read several times --
+the decoded match rows and the per-player facts -- are written once to the
+checkpoint folder (a reliable checkpoint) when first needed, so the JSON decode of
+the feed runs once per job instead of once per branch of the plan.
 """
 
 from __future__ import annotations
@@ -15,16 +18,25 @@ from kestrel.operators import matches as M
 from kestrel.operators import ratings as R
 from kestrel.operators.metrics import CORRECTED, LITERAL
 from kestrel.sources import dimensions as D
+from kestrel.session import work_dir
 from kestrel.sources import feed as FD
 
 
 class League:
     """Lazily derived tables of one feed with its player and club tables."""
 
-    def __init__(self, lines: DataFrame, players_raw: DataFrame, teams_raw: DataFrame):
+    def __init__(self, lines: DataFrame, players_raw: DataFrame, teams_raw: DataFrame, materialize: bool = True):
         self.lines = lines
         self.players_raw = players_raw
         self.teams_raw = teams_raw
+        self.materialize = materialize
+        self._facts: dict[str, DataFrame] = {}
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        work_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "League":
@@ -36,7 +48,7 @@ class League:
 
     @cached_property
     def matches_full(self) -> DataFrame:
-        return FD.feed_matches_full(self.lines)
+        return self._keep(FD.feed_matches_full(self.lines))
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -63,7 +75,11 @@ class League:
         return M.participant_events(self.events, self.appearances)
 
     def facts(self, rules: str = LITERAL) -> DataFrame:
-        return R.player_match_facts(self.participant_events, self.appearances, self.matches, rules)
+        if rules not in self._facts:
+            self._facts[rules] = self._keep(
+                R.player_match_facts(self.participant_events, self.appearances, self.matches, rules)
+            )
+        return self._facts[rules]
 
     def profiles(self, rules: str = LITERAL) -> DataFrame:
         return R.player_profiles(self.players, self.facts(rules), self.matches, rules)

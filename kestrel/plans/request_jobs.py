@@ -22,7 +22,9 @@ from kestrel.sources import snapshot as SN
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return League.load(spark, data_dir).profiles(LITERAL)
+    """Career profiles, checkpointed: k-means and the joins after it read them several times."""
+    work_dir(spark)
+    return League.load(spark, data_dir).profiles(LITERAL).checkpoint(eager=True)
 
 
 def cold_start_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def cold_start_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clustered(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    clusters = K.cold_start_clusters(K.cold_start_features(profiles)).persist()
+    clusters = K.cold_start_clusters(K.cold_start_features(profiles)).checkpoint(eager=True)
     return clusters, K.cluster_ratings(clusters, profiles)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions import int_text, long_text, strip_ws
+from kestrel.session import spread
 
 FEED_SCHEMA = T.StructType(
     [
@@ -97,7 +98,7 @@ EVENT_RECORD = T.StructType(
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Stored feed lines (feed_offset, arrived_at, value) with the declared schema."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+    return spread(spark.read.schema(FEED_SCHEMA).parquet(path))
 
 
 def _keys() -> Column:

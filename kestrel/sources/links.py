@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.session import spread
+
 ADJACENCY_SCHEMA = T.StructType(
     [T.StructField("src", T.StringType()), T.StructField("dsts", T.ArrayType(T.StringType()))]
 )
@@ -13,7 +15,7 @@ ADJACENCY_SCHEMA = T.StructType(
 
 def read_link_lines(spark: SparkSession, path: str) -> DataFrame:
     """Numbered edge-file lines (line_no, line) from a stored table."""
-    return spark.read.parquet(path).select("line_no", "line")
+    return spread(spark.read.parquet(path).select("line_no", "line"))
 
 
 def read_link_text(spark: SparkSession, path: str) -> DataFrame:
