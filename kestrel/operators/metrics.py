@@ -8,13 +8,13 @@ as ineffective, counts goals (tags 101 and 1801) and own goals by tag 102.
 
 All metrics come from one hash aggregation keyed on (match_id, player_id), which
 Spark pre-aggregates map-side.  The one order-dependent value (literal free kicks)
-needs the position of each player's last tagged kick; that is a window over the
-free-kick events only, a small fraction of the feed.
+needs the position of each player's last tagged kick, found with an aggregate over
+the free-kick events only, a small fraction of the feed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions import count_tag, has_tag, safe_ratio
@@ -38,13 +38,23 @@ def _check(rules: str) -> None:
 
 def _with_free_kick_order(events: DataFrame) -> DataFrame:
     """Mark kicks that count under the literal rule: tagged ones and tagless ones
-    that come before the player's last tagged kick in (seq, event_id) order."""
-    fk = events.filter(F.col("kind") == "free_kick")
-    rest = events.filter(F.col("kind") != "free_kick").withColumn("fk_counted", F.lit(False))
+    that come before the player's last tagged kick in (seq, event_id) order.
+
+    The last tagged position is a map-side combined ``max`` per (match, player),
+    joined back to the free kicks; unlike a window, a player with a huge share of
+    the kicks is then split by adaptive skew-join handling instead of landing in
+    one task.
+    """
     pos = F.struct("seq", "event_id")
     tagged = F.size("tags") > 0
-    last_tagged = F.max(F.when(tagged, pos)).over(Window.partitionBy("match_id", "player_id"))
-    fk = fk.withColumn("fk_counted", tagged | F.coalesce(pos < last_tagged, F.lit(False)))
+    fk = events.filter(F.col("kind") == "free_kick")
+    rest = events.filter(F.col("kind") != "free_kick").withColumn("fk_counted", F.lit(False))
+    last = fk.filter(tagged).groupBy("match_id", "player_id").agg(F.max(pos).alias("last_tagged"))
+    fk = (
+        fk.join(last, ["match_id", "player_id"], "left")
+        .withColumn("fk_counted", tagged | F.coalesce(pos < F.col("last_tagged"), F.lit(False)))
+        .drop("last_tagged")
+    )
     return rest.unionByName(fk)
 
 
