@@ -19,6 +19,7 @@ from kestrel.plans.feed_jobs import League
 from kestrel.session import work_dir
 from kestrel.sources import dimensions as D
 from kestrel.sources import snapshot as SN
+from kestrel.sources.sinks import write_json_lines
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,15 @@ def impute_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.impute_ratings(profiles, clusters, ratings)
 
 
+def write_imputed_profiles(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The clustering job's output: full profiles with imputed ratings, written as JSON lines."""
+    profiles = _profiles(spark, data_dir)
+    clusters, ratings = _clustered(profiles)
+    updated = K.imputed_profiles(profiles, K.impute_ratings(profiles, clusters, ratings))
+    write_json_lines(updated, path)
+    return spark.read.schema(updated.schema).json(path)
+
+
 def snapshot_root(spark: SparkSession, data_dir: str) -> str:
     """Publication folder of the feed job for one input folder, under the work folder."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
