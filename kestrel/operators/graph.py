@@ -146,7 +146,9 @@ class _Iteration:
         self.spark = edges.sparkSession
         work_dir(self.spark)
         self.ranks = link_initial_ranks(edges).checkpoint(eager=True)
-        self.weighted = weighted_edges(edges, self.ranks).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+        # Not pre-partitioned by src: the per-step join then shuffles, which lets adaptive
+        # execution split a source with a huge out-degree (measured no slower locally).
+        self.weighted = weighted_edges(edges, self.ranks).persist(StorageLevel.MEMORY_AND_DISK)
         self.checkpoint_every = max(1, checkpoint_every)
         self.steps = 0
 
