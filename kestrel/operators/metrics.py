@@ -115,7 +115,7 @@ def _finish(agg: DataFrame, rules: str) -> DataFrame:
     fk_value = safe_ratio(c("fk_good") + c("fk_bonus"), c("fk_good") + c("fk_bonus") + c("fk_bad"))
     if rules == LITERAL:
         pass_acc = safe_ratio(c("pass_num"), c("pass_den_a") + 2 * c("pass_key"))
-        duel = F.when(c("duels") > 0, (c("duel_won") + 0.5 * c("duel_neutral")) / c("duels")).otherwise(-1.0)
+        duel = F.when(c("duels") > 0, safe_ratio(c("duel_won") + 0.5 * c("duel_neutral"), c("duels"))).otherwise(-1.0)
         fk = fk_value
         shot = safe_ratio(0.5 * c("shot_on"), c("shots"))
         own = c("own_goals_typed")
@@ -123,7 +123,7 @@ def _finish(agg: DataFrame, rules: str) -> DataFrame:
         pass_acc = safe_ratio(
             c("pass_normal_acc") + 2 * c("pass_key_acc"), c("pass_normal") + 2 * c("pass_key")
         )
-        duel = F.when(c("duels") > 0, (c("duel_won") + 0.5 * c("duel_neutral")) / c("duels")).otherwise(0.0)
+        duel = F.when(c("duels") > 0, safe_ratio(c("duel_won") + 0.5 * c("duel_neutral"), c("duels"))).otherwise(0.0)
         fk = fk_value
         shot = safe_ratio(c("goals") + 0.5 * c("shot_other_on"), c("shots"))
         own = c("own_goals_tagged")

@@ -57,8 +57,11 @@ def spread(df: DataFrame) -> DataFrame:
     A table stored as one large row group is read by one task, which would then parse
     every line alone.  Large inputs already have many splits and are left as they are.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without access to the scan's splits keep the scan as it is
+    if splits < cores:
         return df.repartition(cores)
     return df
