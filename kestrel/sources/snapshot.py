@@ -50,15 +50,18 @@ def publish(
     Returns the version and the row count of every written table, counted from
     the written files (None when ``count_rows`` is off).
     """
+    # A new version never writes over an existing folder; an explicit version is a retry of
+    # the caller's own earlier, uncommitted attempt and replaces what that attempt wrote.
+    mode = "overwrite" if version is not None else "errorifexists"
     if version is None:
         current = latest_version(spark, root)
         version = 1 if current is None else current + 1
     rows: dict[str, int | None] = {}
     for name, df in tables.items():
         path = version_path(root, version, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode(mode).parquet(path)
         if name in json_tables:
-            df.write.mode("overwrite").json(version_path(root, version, f"{name}_json"))
+            df.write.mode(mode).json(version_path(root, version, f"{name}_json"))
         rows[name] = spark.read.parquet(path).count() if count_rows else None
     entry = spark.createDataFrame(
         [(version, name, n) for name, n in rows.items()], "version int, table_name string, rows bigint"
