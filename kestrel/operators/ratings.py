@@ -1,11 +1,15 @@
 """Facts, rating histories, running averages and career profiles.
 
 A player's matches are ordered by (kickoff, match_id).  Ratings and halving averages
-are recurrences, folded exactly with ``aggregate`` over the player's earlier values
-in a window partitioned by player (a career bounds each list).  The literal reading
-restarts every match from a prior of 0.5; the corrected one carries the previous
-rating forward.  Profiles take the last values with ``max_by`` in the same
-partitioning as the window, so Spark adds no second shuffle.
+are recurrences.  Both steps are ``s -> (s + x) / 2`` (the halving average takes ``x``
+itself while its state is 0), so a run of steps is the affine map
+``s -> s / 2^m + c`` with ``c`` the same run folded from 0.  ``career_folds`` folds
+each block of 64 matches with ``aggregate`` inside a window, and carries the state
+into a block by composing the affine summaries of the blocks before it; no row ever
+folds a whole career.  The literal reading restarts every match from a prior of 0.5;
+the corrected one carries the previous rating forward.  Profiles take the last
+values with ``max_by`` in the same partitioning as the windows, so Spark adds no
+second shuffle.
 """
 
 from __future__ import annotations
@@ -27,20 +31,65 @@ FACT_COLUMNS = (
 )
 
 
+BLOCK = 64
+
+
 def _career() -> Window:
     return Window.partitionBy("player_id").orderBy("kickoff", "match_id")
 
 
-def _so_far() -> Window:
-    return _career().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _half_step(s: Column, x: Column) -> Column:
+    return (s + x) / 2
+
+
+def _halving_step(s: Column, x: Column) -> Column:
+    return F.when(s == 0, x).otherwise((s + x) / 2)
 
 
-def _fold_rating(values: Column) -> Column:
-    return F.aggregate(values, F.lit(PRIOR), lambda acc, x: (x + acc) / 2)
+def _composer(restart: bool):
+    """Apply one earlier block's affine summary to the state entering it."""
 
+    def compose(st: Column, b: Column) -> Column:
+        moved = b["a"] * st + b["lin"]
+        return F.when(st == 0, b["zero"]).otherwise(moved) if restart else moved
 
-def _fold_halving(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda s, v: F.when(s == 0, v).otherwise((s + v) / 2))
+    return compose
+
+
+def career_folds(df: DataFrame, folds: dict[str, tuple[str, float, bool]], block: int = BLOCK) -> DataFrame:
+    """Add one column per fold: the state after each of a player's matches.
+
+    ``folds`` maps an output column to (value column, initial state, restart), where
+    restart means the halving rule (take the value while the state is 0).  Values of a
+    restarting fold must not be negative (pass accuracy and shot effectiveness are
+    ratios of counts), so once its state is positive every later step is affine.
+    ``df`` needs player_id, match_id and kickoff.
+    """
+    career = _career()
+    df = df.withColumn("_n", F.row_number().over(career) - 1).withColumn("_blk", F.floor(F.col("_n") / block))
+    in_block = (
+        Window.partitionBy("player_id", "_blk").orderBy("_n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    upto = career.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block_end = F.coalesce(F.lead("_blk").over(career) != F.col("_blk"), F.lit(True))
+    for out, (value, init, restart) in folds.items():
+        vals = F.collect_list(F.col(value).cast("double")).over(in_block)
+        df = (
+            df.withColumn(f"_{out}_a", F.pow(F.lit(0.5), F.size(vals)))
+            .withColumn(f"_{out}_lin", F.aggregate(vals, F.lit(0.0), _half_step))
+            .withColumn(f"_{out}_zero", F.aggregate(vals, F.lit(0.0), _halving_step) if restart else F.lit(None))
+        )
+        summary = F.struct(
+            F.col("_blk").alias("blk"), F.col(f"_{out}_a").alias("a"),
+            F.col(f"_{out}_lin").alias("lin"), F.col(f"_{out}_zero").alias("zero"),
+        )
+        earlier = F.filter(F.collect_list(F.when(block_end, summary)).over(upto), lambda b: b["blk"] < F.col("_blk"))
+
+        incoming = F.aggregate(earlier, F.lit(float(init)), _composer(restart))
+        a, lin, zero = F.col(f"_{out}_a"), F.col(f"_{out}_lin"), F.col(f"_{out}_zero")
+        state = F.when(incoming == 0, zero).otherwise(a * incoming + lin) if restart else a * incoming + lin
+        df = df.withColumn(out, state).drop(f"_{out}_a", f"_{out}_lin", f"_{out}_zero")
+    return df.drop("_n", "_blk")
 
 
 def player_match_facts(
@@ -66,8 +115,7 @@ def player_match_facts(
     else:
         kicks = matches.select("match_id", "kickoff")
         rated = (
-            m.join(kicks, "match_id", "left")
-            .withColumn("rating", _fold_rating(F.collect_list("performance").over(_so_far())))
+            career_folds(m.join(kicks, "match_id", "left"), {"rating": ("performance", PRIOR, False)})
             .withColumn("delta", F.col("rating") - F.coalesce(F.lag("rating").over(_career()), F.lit(PRIOR)))
             .drop("kickoff")
         )
@@ -84,28 +132,24 @@ def rating_history(facts: DataFrame, matches: DataFrame, rules: str = LITERAL) -
     if rules == LITERAL:
         f = f.withColumn("rating", (F.col("performance") + PRIOR) / 2).withColumn("delta", F.col("rating") - PRIOR)
     else:
-        f = f.withColumn("rating", _fold_rating(F.collect_list("performance").over(_so_far()))).withColumn(
+        f = career_folds(f, {"rating": ("performance", PRIOR, False)}).withColumn(
             "delta", F.col("rating") - F.coalesce(F.lag("rating").over(_career()), F.lit(PRIOR))
         )
     return f.select("player_id", "match_id", F.col("match_no").cast("int"), "rating", "delta")
 
 
+_ACCURACY_FOLDS = {"passacc": ("pass_acc", 0.0, True), "targetshots": ("shot_eff", 0.0, True)}
+
+
 def running_accuracy(facts: DataFrame, matches: DataFrame) -> DataFrame:
     """Halving running averages of pass accuracy and shot effectiveness after each match."""
-    f = _with_kickoff(facts, matches)
-    return f.select(
-        "player_id",
-        "match_id",
-        _fold_halving(F.collect_list("pass_acc").over(_so_far())).alias("passacc"),
-        _fold_halving(F.collect_list("shot_eff").over(_so_far())).alias("targetshots"),
-    )
+    f = career_folds(_with_kickoff(facts, matches), _ACCURACY_FOLDS)
+    return f.select("player_id", "match_id", "passacc", "targetshots")
 
 
 def _career_totals(facts: DataFrame, matches: DataFrame, rules: str) -> DataFrame:
-    f = _with_kickoff(facts, matches).select(
-        "player_id", "match_id", "kickoff", "fouls", "own_goals", "goals", "rating",
-        _fold_halving(F.collect_list("pass_acc").over(_so_far())).alias("passacc"),
-        _fold_halving(F.collect_list("shot_eff").over(_so_far())).alias("targetshots"),
+    f = career_folds(_with_kickoff(facts, matches), _ACCURACY_FOLDS).select(
+        "player_id", "match_id", "kickoff", "fouls", "own_goals", "goals", "rating", "passacc", "targetshots"
     )
     goals = F.sum("goals") if rules == CORRECTED else F.lit(0)
     last = F.max_by(F.struct("rating", "passacc", "targetshots"), F.struct("kickoff", "match_id"))
