@@ -65,10 +65,12 @@ def career_folds(df: DataFrame, folds: dict[str, tuple[str, float, bool]], block
     ratios of counts), so once its state is positive every later step is affine.
     ``df`` needs player_id, match_id and kickoff.
     """
-    career = _career()
-    df = df.withColumn("_n", F.row_number().over(career) - 1).withColumn("_blk", F.floor(F.col("_n") / block))
+    df = df.withColumn("_n", F.row_number().over(_career()) - 1).withColumn("_blk", F.floor(F.col("_n") / block))
+    # Every later window orders by (block, kickoff, match_id), the career order, so they share one sort.
+    career = Window.partitionBy("player_id").orderBy("_blk", "kickoff", "match_id")
     in_block = (
-        Window.partitionBy("player_id", "_blk").orderBy("_n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy("player_id", "_blk").orderBy("kickoff", "match_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     upto = career.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     block_end = F.coalesce(F.lead("_blk").over(career) != F.col("_blk"), F.lit(True))
