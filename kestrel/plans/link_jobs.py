@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import graph as G
-from kestrel.sources.links import read_link_lines
+from kestrel.sources.links import read_link_lines, write_graph, write_ranks
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +59,14 @@ def pagerank_steps(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
 def pagerank_until_stable(spark: SparkSession, data_dir: str, tol: float = 1e-4, max_steps: int = 100) -> DataFrame:
     """Damped steps until no rank moves by more than ``tol``."""
     return G.pagerank_until_stable(_edges(spark, data_dir), tol, max_steps)
+
+
+def write_adjacency_and_ranks(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the adjacency lists and the side rank file (rank 1 per source) from one edge scan."""
+    edges = _edges(spark, data_dir)
+    write_graph(G.link_adjacency(edges), G.link_initial_ranks(edges), path)
+
+
+def write_pagerank_step(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the ranks after one step as ``node,rank`` lines, the format the vector is read in."""
+    write_ranks(pagerank_step(spark, data_dir), path)

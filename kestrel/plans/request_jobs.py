@@ -184,3 +184,8 @@ def lookup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one JSON answer per request, from the latest published snapshot."""
     return Service(spark, data_dir).answers()
+
+
+def write_answers(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write one JSON line per request with its kind and answer."""
+    write_json_lines(Service(spark, data_dir).answers(), path)

@@ -29,3 +29,23 @@ def test_count_lines(spark, scratch):
     df = spark.createDataFrame([(3, 1)], "recognized long, unrecognized_weekend long")
     write_counts_as_lines(df, f"{scratch}/counts")
     assert sorted(r[0] for r in spark.read.text(f"{scratch}/counts").collect()) == ["recognized,3", "unrecognized_weekend,1"]
+
+
+def test_job_writers(spark, sf0001, scratch):
+    from kestrel.plans import sketch_jobs
+
+    sketch_jobs.write_recognition_counts(spark, sf0001, f"{scratch}/counts2")
+    counts = dict(r[0].split(",") for r in spark.read.text(f"{scratch}/counts2").collect())
+    row = sketch_jobs.sketch_recognition_counts(spark, sf0001).first()
+    assert counts == {"recognized": str(row["recognized"]), "unrecognized_weekend": str(row["unrecognized_weekend"])}
+    sketch_jobs.write_far_starts_by_country(spark, sf0001, f"{scratch}/far")
+    lines = [r[0] for r in spark.read.text(f"{scratch}/far").collect()]
+    assert lines == sorted(lines)
+    assert len(lines) == sketch_jobs.sketch_far_starts_by_country(spark, sf0001).count()
+    link_jobs.write_pagerank_step(spark, sf0001, f"{scratch}/step")
+    back = G.link_ranks_clean(read_rank_text(spark, f"{scratch}/step"))
+    ok, why = same_rows(spark_rows(back), spark_rows(link_jobs.pagerank_step(spark, sf0001)))
+    assert ok, why
+    request_jobs.write_answers(spark, sf0001, f"{scratch}/answers")
+    answers = spark.read.json(f"{scratch}/answers")
+    assert answers.count() == spark.read.parquet(f"{sf0001}/requests.parquet").count()
