@@ -36,7 +36,7 @@ INVALID_PLAYER = "INVALID PLAYER"
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
-    """(request_id, kind, body fields): kind is player, prediction, match or invalid."""
+    """(request_id, keys, body fields): the parsed body and its top-level keys (null when not a JSON object)."""
     body = strip_ws("body")
     keys = F.json_object_keys(body)
     return requests.select("request_id", keys.alias("keys"), F.from_json(body, REQUEST_BODY).alias("b")).select(
@@ -58,7 +58,7 @@ def _kind(keys: Column) -> Column:
 
 
 def classify_requests(requests: DataFrame) -> DataFrame:
-    """Decoded requests with their kind."""
+    """Decoded requests with their kind: player, prediction, match or invalid."""
     decoded = decode_requests(requests)
     return decoded.withColumn("kind", _kind(F.col("keys"))).drop("keys")
 
