@@ -106,9 +106,22 @@ def _keys() -> Column:
 
 
 def feed_rejects(lines: DataFrame) -> DataFrame:
-    """Lines that are not a JSON object, or neither a match record nor an event."""
+    """Lines set aside: not a JSON object, neither kind of record, or a record without an integer id."""
     keys = _keys()
-    bad = keys.isNull() | ~(F.array_contains(keys, "wyId") | F.array_contains(keys, "matchId"))
+    v = strip_ws("value")
+
+    def has(k: str) -> Column:
+        return F.coalesce(F.array_contains(keys, k), F.lit(False))
+
+    def integer(path: str) -> Column:
+        return F.coalesce(F.get_json_object(v, path).rlike(r"^-?[0-9]+$"), F.lit(False))
+
+    bad = (
+        keys.isNull()
+        | ~(has("wyId") | has("matchId"))
+        | (has("wyId") & ~integer("$.wyId"))
+        | (~has("wyId") & has("matchId") & ~integer("$.id"))
+    )
     return lines.filter(bad).select("feed_offset", "arrived_at", "value")
 
 

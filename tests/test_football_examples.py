@@ -110,3 +110,14 @@ def test_profiles(spark):
     c = {r["player_id"]: r for r in lg.profiles(CORRECTED).collect()}
     assert c[1]["goals"] == 1 and c[4]["owngoal"] == 1
     assert json.loads(json.dumps(p[1].asDict(), default=str))["name"] == "Player 1"
+
+
+def test_rejects(spark):
+    from kestrel.sources import feed as FD
+    from tests.football_fixture import lines_frame
+
+    values = feed_values()
+    # made-up broken lines: truncated, not an object, no kind key, null ids
+    odd = [values[3][:25], "[1, 2]", '{"x": 1}', '{"wyId": null}', '{"matchId": 5, "id": "x"}']
+    rejects = FD.feed_rejects(lines_frame(spark, values + odd))
+    assert sorted(r["value"] for r in rejects.collect()) == sorted(odd)
