@@ -41,3 +41,24 @@ def test_stream_equals_batch(spark, scratch):
     decoded = job.decoded()
     assert decoded.filter("kind = 'match'").count() == 2
     assert decoded.filter("kind = 'event'").count() == 2 * (len(a) - 1)
+
+
+def test_retried_batch_is_idempotent(spark, scratch):
+    a = feed_values(500, 1000)
+    frame = lines_frame(spark, a)
+    first = frame.filter(frame.feed_offset < 6)
+    second = frame.filter(frame.feed_offset >= 6)
+
+    def run(state, retry):
+        job = FeedStreamJob(spark, state, players_frame(spark), teams_frame(spark), buckets=4)
+        job.process_batch(first, 0)
+        job.process_batch(second, 1)
+        if retry:
+            job.process_batch(second, 1)
+        return job
+
+    once, twice = run(f"{scratch}/once", False), run(f"{scratch}/twice", True)
+    for table, cols in [("facts", FACT_COLUMNS), ("chemistry", ["p", "q", "chemistry"]), ("profiles", ["player_id", "rating", "no_matches"])]:
+        assert _rows(twice.latest(table), cols) == _rows(once.latest(table), cols)
+    assert twice.decoded().count() == once.decoded().count() == len(a)
+    assert spark.read.parquet(twice.raw_dir).count() == len(a)
