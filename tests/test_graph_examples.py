@@ -50,3 +50,23 @@ def test_until_stable_reaches_tolerance(spark):
     assert all(r["rank"] >= 0.15 for r in out)
     steps = {r["steps"] for r in out}
     assert len(steps) == 1 and 1 <= steps.pop() <= 100
+
+
+def test_edge_cleaning_matches_python(spark):
+    import random
+
+    rnd = random.Random(5)
+    pieces = ["1", "22", "007", " ", "\t", "\r", "\n", "#", "x", "\t\t"]
+    lines = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 6))) for _ in range(500)]
+
+    def clean(line):
+        t = line.strip(" \t\r\n")
+        if "#" in t or "\t" not in t:
+            return None
+        src, dst = t.split("\t", 1)
+        return (src, dst)
+
+    expected = sorted((i, *e) for i, line in enumerate(lines) if (e := clean(line)) is not None)
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
+    got = sorted(tuple(r) for r in G.link_edges(df).collect())
+    assert got == expected
