@@ -146,3 +146,39 @@ def test_snapshot_versions_and_writers(spark, scratch):
     assert [r[0] for r in spark.read.text(scratch + "/kv").collect()] == ["DE,1", "US,2"]
     write_json_lines(b, scratch + "/json")
     assert sorted(tuple(r) for r in spark.read.schema("id long, v string").json(scratch + "/json").collect()) == [(1, "x"), (2, None)]
+
+
+def test_label_parsing_matches_python(spark):
+    import random
+    import re
+
+    rnd = random.Random(8)
+    names = ["Alpha FC", "Beta", "Gamma AFC", "Fcoast City", "Delta-Town"]
+    labels = []
+    for _ in range(300):
+        a, b = rnd.choice(names), rnd.choice(names)
+        sep = rnd.choice([" - ", "-", " -", "- "])
+        comma = rnd.choice([", ", ",", " , ", ""])
+        score = rnd.choice(["2 - 1", "0-0", "3 -2", "x - 1", "1", "10 - 4"])
+        labels.append(f"{a}{sep}{b}{comma}{score}")
+
+    def parse(label):
+        if "," not in label:
+            return (None, None, None, None)
+        left, right = label.split(",", 1)
+        ta = tb = sa = sb = None
+        if "-" in left:
+            x, y = left.split("-", 1)
+            ta, tb = re.sub(" A?FC$", "", x.strip(" \t\r\n")), re.sub(" A?FC$", "", y.strip(" \t\r\n"))
+        if "-" in right:
+            x, y = right.split("-", 1)
+            x, y = x.strip(" \t\r\n"), y.strip(" \t\r\n")
+            sa = int(x) if re.fullmatch(r"[+-]?[0-9]+", x) else None
+            sb = int(y) if re.fullmatch(r"[+-]?[0-9]+", y) else None
+        return (ta, tb, sa, sb)
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(labels)], "i long, label string")
+    parts = Q.parse_match_label(df["label"])
+    got = {r["i"]: tuple(r)[1:] for r in df.select("i", parts["team_a"], parts["team_b"], parts["score_a"], parts["score_b"]).collect()}
+    for i, label in enumerate(labels):
+        assert got[i] == parse(label), label
