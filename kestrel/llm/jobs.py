@@ -6,10 +6,11 @@ document, page or conversation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import fingerprints, mixing, quality, urls
+from kestrel.llm import fingerprints, language, mixing, pii, quality, urls
+from kestrel.llm.expressions import hex_digest
 from kestrel.session import table, work_dir
 
 SITE_RULES = (
@@ -50,3 +51,35 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_plan(table(spark, data_dir, "documents")).select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of the four basic kinds, all spans."""
+    basic = ("email", "ip", "card", "phone")
+    found = table(spark, data_dir, "documents").select("doc_id", pii.personal_data(F.col("text")).alias("found"))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in basic],
+        hex_digest(pii.span_list(F.filter("found", lambda s: s["kind"].isin(*basic)))).alias("base_sha256"),
+        pii.span_list(F.col("found")).alias("spans"),
+    )
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Documents that the language model never learns from: a third of all, by a checksum of the id."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    """The model learned from the labelled documents that are not held out."""
+    return language.train_language_model(docs.filter(~is_held_out(F.col("doc_id"))))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, predicted from its text alone."""
+    docs = table(spark, data_dir, "documents")
+    found = language.predicted_language(F.col("text"), language_model(docs))
+    return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", "found.lang_pred", "found.score"
+    )
