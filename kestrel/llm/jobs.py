@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import fingerprints, language, mixing, pii, quality, urls
+from kestrel.llm import fingerprints, language, mixing, near_duplicates, pieces, pii, quality, urls
 from kestrel.llm.expressions import hex_digest
 from kestrel.session import table, work_dir
 
@@ -83,3 +83,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", "found.lang_pred", "found.score"
     )
+
+
+def document_pieces(
+    spark: SparkSession, data_dir: str, samples: int = 2, model_path: str | None = None
+) -> DataFrame:
+    """Sampled segmentations of every document: one row per sample, checked by decoding it again."""
+    vocabulary = pieces.load_vocabulary(model_path)
+    found = pieces.sampled_segmentations(F.col("text"), F.col("doc_id"), samples, vocabulary)
+    rows = table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("body"), F.posexplode(found).alias("sample", "cut")
+    )
+    return rows.select(
+        "doc_id",
+        "sample",
+        F.size("cut.pieces").cast("long").alias("n_pieces"),
+        "cut.log_prob",
+        "cut.log_inclusion",
+        (pieces.decoded(F.col("cut.pieces"), vocabulary) == F.col("body")).alias("decodes_exactly"),
+        "cut.pieces",
+    )
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: three-word shingles, similarity 0.85 or more."""
+    work_dir(spark)
+    groups = near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"), size=3, threshold=0.85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
