@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import fingerprints, language, mixing, near_duplicates, pieces, pii, quality, urls
+from kestrel.llm import fingerprints, language, mixing, near_duplicates, pieces, pii, quality, repeats, urls
 from kestrel.llm.expressions import hex_digest
-from kestrel.session import table, work_dir
+from kestrel.session import fresh_dir, table, work_dir
 
 SITE_RULES = (
     urls.Rule("org", "/", urls.ALLOW),
@@ -110,3 +110,9 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     work_dir(spark)
     groups = near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"), size=3, threshold=0.85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when strings of 100 bytes that occurred earlier are removed."""
+    left = repeats.without_repeats(table(spark, data_dir, "documents"), fresh_dir(spark, "repeats"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
