@@ -70,27 +70,36 @@ class LanguageModel(NamedTuple):
         return rows @ self.weights
 
 
-def fit(vectors: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
-    """Fit the model to presence vectors; every language gives its share of the landmarks."""
+def _scaled(packed: np.ndarray) -> np.ndarray:
+    """Presence vectors of length one from rows of packed bits."""
+    rows = np.unpackbits(packed, axis=1).astype(np.float32)
+    rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
+    return rows
+
+
+def fit(packed: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
+    """Fit the model to packed presence vectors; every language gives its share of the landmarks.
+
+    Only the landmarks and one batch of texts are unpacked at a time.
+    """
     languages = tuple(sorted(set(labels)))
     if not languages:
         return LanguageModel((), np.zeros((BUCKETS, 0), np.float32))
-    rows = vectors.astype(np.float32)
-    rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
     place = np.array([languages.index(x) for x in labels])
     each = max(1, landmarks // len(languages))
     chosen = np.concatenate([np.flatnonzero(place == i)[:each] for i in range(len(languages))])
-    marks = rows[chosen]
+    marks = _scaled(packed[chosen])
     values, axes = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-6 * values.max()
-    to_features = marks.T.astype(np.float64) @ (axes[:, good] / np.sqrt(values[good]))
-    features = rows @ to_features
+    to_features = marks.T @ (axes[:, good] / np.sqrt(values[good])).astype(np.float32)
+    batches = range(0, len(packed), BATCH)
+    features = np.concatenate([_scaled(packed[i : i + BATCH]) @ to_features for i in batches]).astype(np.float64)
     wanted = np.where(place[:, None] == np.arange(len(languages)), 1.0, -1.0)
     # Every language counts alike, however many texts it has.
     share = 1.0 / np.bincount(place)[place][:, None]
-    gram = features.T @ (features * share) + ridge / len(rows) * np.eye(features.shape[1])
+    gram = features.T @ (features * share) + ridge / len(features) * np.eye(features.shape[1])
     solved = np.linalg.solve(gram, features.T @ (wanted * share))
-    return LanguageModel(languages, (to_features @ solved).astype(np.float32))
+    return LanguageModel(languages, to_features @ solved.astype(np.float32))
 
 
 def has_letter(text: Column) -> Column:
@@ -112,7 +121,7 @@ def train_language_model(
     ).filter(F.col("lang").isNotNull() & has_letter(F.col("body")))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        return fit(np.zeros((0, BUCKETS)), [])
+        return fit(np.zeros((0, BUCKETS // 8), np.uint8), [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, texts_per_language / n)])
 
     @F.arrow_udf("binary")
@@ -121,8 +130,8 @@ def train_language_model(
 
     drawn = rows.filter(unit_draw(seed, F.col("id").cast("string")) < F.element_at(share, F.col("lang")))
     sample = sorted((r["lang"], bytes(r["bits"])) for r in drawn.select("lang", packed("body").alias("bits")).collect())
-    vectors = np.unpackbits(np.frombuffer(b"".join(b for _, b in sample), np.uint8)).reshape(len(sample), BUCKETS)
-    return fit(vectors, [lang for lang, _ in sample], landmarks)
+    bits = np.frombuffer(b"".join(b for _, b in sample), np.uint8).reshape(len(sample), BUCKETS // 8)
+    return fit(bits, [lang for lang, _ in sample], landmarks)
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:
