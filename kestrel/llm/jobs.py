@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import fingerprints, language, mixing, near_duplicates, pieces, pii, quality, repeats, urls
-from kestrel.llm.expressions import hex_digest
+from kestrel.llm.expressions import hex_digest, limit_batches
 from kestrel.session import fresh_dir, table, work_dir
 
 SITE_RULES = (
@@ -55,6 +55,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts per kind, a digest of the four basic kinds, all spans."""
+    limit_batches(spark)
     basic = ("email", "ip", "card", "phone")
     found = table(spark, data_dir, "documents").select("doc_id", pii.personal_data(F.col("text")).alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -78,6 +79,7 @@ def language_model(docs: DataFrame) -> language.LanguageModel:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, predicted from its text alone."""
+    limit_batches(spark)
     docs = table(spark, data_dir, "documents")
     found = language.predicted_language(F.col("text"), language_model(docs))
     return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), found.alias("found")).select(
@@ -89,6 +91,7 @@ def document_pieces(
     spark: SparkSession, data_dir: str, samples: int = 2, model_path: str | None = None
 ) -> DataFrame:
     """Sampled segmentations of every document: one row per sample, checked by decoding it again."""
+    limit_batches(spark)
     vocabulary = pieces.load_vocabulary(model_path)
     found = pieces.sampled_segmentations(F.col("text"), F.col("doc_id"), samples, vocabulary)
     rows = table(spark, data_dir, "documents").select(
