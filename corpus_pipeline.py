@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import language, mixing, near_duplicates, pieces, pii
+from kestrel.llm.expressions import limit_batches
 from kestrel.llm.jobs import language_model
 from kestrel.session import fresh_dir, table, work_dir
 
@@ -24,6 +25,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     The model learns from the documents' own labels.
     """
     work_dir(spark)
+    limit_batches(spark)
     found = language.predicted_language(F.col("text"), language_model(docs))
     return (
         docs.select("doc_id", "text", found["lang_pred"].alias("lang"), "source", "n_chars")
@@ -34,11 +36,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
     work_dir(spark)
+    limit_batches(spark)
     return near_duplicates.without_near_duplicates(docs.select(*COLUMNS))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data and credentials in the texts by placeholders."""
+    limit_batches(spark)
     clean = docs.withColumn("text", pii.redacted(F.col("text"))).withColumn("n_chars", F.length("text"))
     return clean.select("doc_id", "text", "lang", "source", F.col("n_chars").cast(docs.schema["n_chars"].dataType))
 
@@ -50,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of a sampled segmentation of every document, with its log-probability."""
+    limit_batches(spark)
     cut = pieces.sampled_segmentations(F.col("text"), F.col("doc_id"), SAMPLES, pieces.load_vocabulary())
     return docs.select("doc_id", "lang", "source", F.inline(cut)).withColumnRenamed("pieces", "token_ids")
 
