@@ -147,6 +147,8 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
             scores += list(np.clip((values.max(axis=1) + 1.0) / 2, 0.0, 1.0))
         return pa.array([{"lang_pred": n, "score": float(s)} for n, s in zip(names, scores)], kind)
 
+    # Otherwise a filter on the result would run the prediction a second time.
+    predict = predict.asNondeterministic()
     unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:
         return unknown

@@ -39,7 +39,7 @@ SPACE = 0x2581  # how the vocabulary writes a space
 LITERAL_SPACE_SIGN = 0x110000  # stands for that sign where a text contains it, and is in no piece
 MODEL_FILE = "piece_bpe_32k.model"
 SAMPLE_TYPE = "array<struct<log_prob:double,log_inclusion:double,pieces:array<int>>>"
-CHARS_AT_ONCE = 500_000
+CHARS_AT_ONCE = 300_000
 NONE = -1  # no piece starts at this character
 _U = np.uint64
 # Beginnings less likely than this cannot hold the best region in double precision.
