@@ -5,8 +5,8 @@ from kestrel.functions.common import (
     has_tag,
     int_text,
     long_text,
-    round_half_up,
     safe_ratio,
+    single_object_keys,
     strip_ws,
     without_club_suffix,
 )
@@ -16,8 +16,8 @@ __all__ = [
     "has_tag",
     "int_text",
     "long_text",
-    "round_half_up",
     "safe_ratio",
+    "single_object_keys",
     "strip_ws",
     "without_club_suffix",
 ]

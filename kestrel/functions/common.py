@@ -40,15 +40,14 @@ def long_text(c: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
-def round_half_up(c: Column | str, places: int = 5) -> Column:
-    """Round half up at ``places`` decimals, robust to binary noise at exact decimal ties.
+def single_object_keys(c: Column | str) -> Column:
+    """Top-level keys of text that is exactly one JSON object, else null.
 
-    ``floor(x * 10^p + 0.5 + 1e-6) / 10^p`` gives the same digits as decimal rounding
-    of the printed value, and the same answer in Spark and in other SQL engines,
-    where ``round`` on doubles differs at ties.
+    The parser alone would accept an object followed by other text; as the only element of an
+    array it must stand alone.
     """
-    scale = float(10**places)
-    return F.floor(_col(c) * F.lit(scale) + F.lit(0.5 + 1e-6)) / F.lit(scale)
+    alone = F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]"))) == 1
+    return F.when(alone, F.json_object_keys(_col(c)))
 
 
 def safe_ratio(num: Column, den: Column, default: float = 0.0) -> Column:

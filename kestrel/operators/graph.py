@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions import round_half_up, strip_ws
+from kestrel.functions import strip_ws
 from kestrel.session import work_dir
 
 DAMPING = 0.85
@@ -122,7 +122,7 @@ def _step(weighted: DataFrame, ranks: DataFrame) -> DataFrame:
     )
     return ranks.select("node").join(received, "node", "left").select(
         "node",
-        round_half_up(
+        F.round(
             F.lit(BASE_RANK) + F.lit(DAMPING) * F.coalesce(F.col("received"), F.lit(0.0)), 5
         ).alias("rank"),
     )
@@ -191,6 +191,8 @@ def pagerank_until_stable(edges: DataFrame, tol: float = 1e-4, max_steps: int =
                 .agg(F.max(F.abs(F.col("new_rank") - F.col("rank"))).alias("d"))
                 .first()["d"]
             )
+            if it.ranks.is_cached:
+                it.ranks.unpersist()
             it.ranks = new
             if moved is None or moved <= tol:
                 break

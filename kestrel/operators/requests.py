@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions import int_text, strip_ws, without_club_suffix
+from kestrel.functions import int_text, single_object_keys, strip_ws, without_club_suffix
 from kestrel.operators.metrics import LITERAL
 
 REQUEST_BODY = T.StructType(
@@ -38,7 +38,7 @@ INVALID_PLAYER = "INVALID PLAYER"
 def decode_requests(requests: DataFrame) -> DataFrame:
     """(request_id, keys, body fields): the parsed body and its top-level keys (null when not a JSON object)."""
     body = strip_ws("body")
-    keys = F.json_object_keys(body)
+    keys = single_object_keys(body)
     return requests.select("request_id", keys.alias("keys"), F.from_json(body, REQUEST_BODY).alias("b")).select(
         "request_id", "keys", "b.*"
     )
@@ -116,10 +116,12 @@ def player_strength(squads: DataFrame, ratings: DataFrame, chemistry: DataFrame,
     else:
         pairs = pairs.filter(F.col("p") < F.col("q"))
     mates = members.select("request_id", "side", F.col("player_id").alias("q"))
+    # A squad has few pairs, a player's career has many: pair the members first.
     seen = (
         members.withColumnRenamed("player_id", "p")
-        .join(pairs, "p", "inner")
-        .join(mates, ["request_id", "side", "q"], "left_semi")
+        .join(mates, ["request_id", "side"])
+        .filter("p <> q")
+        .join(pairs, ["p", "q"])
     )
     mean = seen.groupBy("request_id", "side", "p").agg(F.avg("chemistry").alias("chem"))
     return (

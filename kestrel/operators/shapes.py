@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions import int_text, round_half_up, strip_ws
+from kestrel.functions import int_text, strip_ws
 
 
 def typed_shape_stats(stats: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def shape_mean_strokes(stats: DataFrame, word: str = "cat") -> DataFrame:
     means = (
         typed.filter(F.col("recognized").isNotNull())
         .groupBy("recognized")
-        .agg(round_half_up(F.coalesce(F.sum("total_strokes"), F.lit(0)) / F.count(F.lit(1)), 5).alias("mean"))
+        .agg(F.round(F.coalesce(F.sum("total_strokes"), F.lit(0)) / F.count(F.lit(1)), 5).alias("mean"))
     )
     return _two_groups(means)
 
@@ -56,7 +56,7 @@ def shape_mean_strokes_corrected(stats: DataFrame, word: str = "cat") -> DataFra
     means = (
         clean.filter(F.col("recognized").isNotNull())
         .groupBy("recognized")
-        .agg(round_half_up(F.avg("total_strokes"), 5).alias("mean"))
+        .agg(F.round(F.avg("total_strokes"), 5).alias("mean"))
     )
     return _two_groups(means)
 

@@ -1,13 +1,14 @@
 """Cold-start clustering, the feed snapshot and the answering service.
 
 ``feed_snapshot`` publishes the feed job's four result tables as a new version
-below the shared work folder; ``answer_requests`` answers from the latest version,
-publishing one first when none exists yet.
+below the shared work folder; ``answer_requests`` publishes one and answers from it.  All
+other request jobs compute what they need from the tables.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,20 +91,38 @@ def feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Service:
-    """The answering service over one request table and one published snapshot."""
+    """The answering service: everything it needs is computed from the tables as they are now.
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
+    ``published`` names a snapshot folder to read profiles, reports and chemistry from instead.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, published: str | None = None):
         self.spark = spark
-        self.root = root or snapshot_root(spark, data_dir)
-        if SN.latest_version(spark, self.root) is None:
-            publish_feed_snapshot(spark, data_dir, self.root)
-        raw_players = spark.read.parquet(f"{data_dir}/players.parquet")
-        self.players = D.players_clean(raw_players)
+        self.data_dir = data_dir
+        self.published = published
+        self.players = D.players_clean(spark.read.parquet(f"{data_dir}/players.parquet"))
         self.name_index = D.player_name_index(self.players)
         self.requests = Q.classify_requests(spark.read.parquet(f"{data_dir}/requests.parquet"))
-        self.profiles = SN.read_table(spark, self.root, "profiles")
-        self.reports = SN.read_table(spark, self.root, "reports")
-        self.chemistry = SN.read_table(spark, self.root, "chemistry")
+
+    @cached_property
+    def league(self) -> League:
+        work_dir(self.spark)
+        return League.load(self.spark, self.data_dir)
+
+    def _published(self, name: str) -> DataFrame | None:
+        return SN.read_table(self.spark, self.published, name) if self.published else None
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return self._published("profiles") or self.league.profiles(LITERAL).checkpoint()
+
+    @cached_property
+    def reports(self) -> DataFrame:
+        return self._published("reports") or self.league.reports()
+
+    @cached_property
+    def chemistry(self) -> DataFrame:
+        return self._published("chemistry") or self.league.chemistry(LITERAL)
 
     @property
     def squads(self) -> DataFrame:
@@ -141,6 +160,12 @@ class Service:
         )
 
 
+def _published_service(spark: SparkSession, data_dir: str) -> Service:
+    root = snapshot_root(spark, data_dir)
+    publish_feed_snapshot(spark, data_dir, root)
+    return Service(spark, data_dir, root)
+
+
 def resolve_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squad names of prediction requests resolved to player ids and roles."""
     return Service(spark, data_dir).squads
@@ -182,10 +207,10 @@ def lookup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly one JSON answer per request, from the latest published snapshot."""
-    return Service(spark, data_dir).answers()
+    """Exactly one JSON answer per request, from a snapshot newly published for them."""
+    return _published_service(spark, data_dir).answers()
 
 
 def write_answers(spark: SparkSession, data_dir: str, path: str) -> None:
     """Write one JSON line per request with its kind and answer."""
-    write_json_lines(Service(spark, data_dir).answers(), path)
+    write_json_lines(_published_service(spark, data_dir).answers(), path)

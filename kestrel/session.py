@@ -1,8 +1,8 @@
 """Session helpers: a shared work folder and table loading.
 
-Jobs that must cut lineage or publish intermediate tables write under the folder the
-cluster names in ``spark.checkpoint.dir``.  Only when no such folder is configured
-(a laptop or a test run) is a fresh local one chosen.
+Jobs that must cut lineage or publish intermediate tables write under the folder that
+``spark.checkpoint.dir`` names.  It must be shared by all executors, so no job chooses one
+by itself.
 """
 
 from __future__ import annotations
@@ -15,12 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and published tables, from ``spark.checkpoint.dir``."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="kestrel-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share before the session starts")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
@@ -36,8 +33,18 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
-    """A session configured the way the jobs expect: UTC clock, adaptive execution."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, work_folder: str | None = None
+) -> SparkSession:
+    """A session configured the way the jobs expect: UTC clock, adaptive execution, a work folder.
+
+    ``work_folder`` must be shared by all executors.  It may be left out for a local master, whose
+    executors share this machine's disk; a new temporary folder is made then.
+    """
+    if work_folder is None:
+        if not master.startswith("local[") and master != "local":
+            raise ValueError("a cluster needs a work_folder that all executors share")
+        work_folder = tempfile.mkdtemp(prefix="kestrel-work-")
     return (
         SparkSession.builder.master(master)
         .appName("kestrel")
@@ -46,22 +53,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", work_folder)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table stored as one large row group is read by one task, which would then parse
-    every line alone.  Large inputs already have many splits and are left as they are.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # sessions without access to the scan's splits keep the scan as it is
-    if splits < cores:
-        return df.repartition(cores)
-    return df

@@ -1,8 +1,7 @@
 """Decoding of the football feed: one JSON line per match record or event.
 
-Each line is trimmed and parsed once.  ``json_object_keys`` tells whether the line
-is a JSON object at all and which kind it is (a match record has ``wyId``, an event
-has ``matchId``); ``from_json`` with a declared schema then types the fields, so a
+The keys of a line tell whether it is exactly one JSON object and which kind it is (a
+match record has ``wyId``, an event has ``matchId``, and a line with both is both); ``from_json`` with a declared schema then types the fields, so a
 field with an unexpected JSON type (for example substitutions sent as the text
 "null") becomes null without losing the rest of the line.  Undecodable lines are
 kept apart with their offsets instead of failing the job.
@@ -19,8 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions import int_text, long_text, strip_ws
-from kestrel.session import spread
+from kestrel.functions import int_text, long_text, single_object_keys, strip_ws
 
 FEED_SCHEMA = T.StructType(
     [
@@ -98,11 +96,11 @@ EVENT_RECORD = T.StructType(
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Stored feed lines (feed_offset, arrived_at, value) with the declared schema."""
-    return spread(spark.read.schema(FEED_SCHEMA).parquet(path))
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
 def _keys() -> Column:
-    return F.json_object_keys(strip_ws("value"))
+    return single_object_keys(strip_ws("value"))
 
 
 def feed_rejects(lines: DataFrame) -> DataFrame:
@@ -118,33 +116,27 @@ def feed_rejects(lines: DataFrame) -> DataFrame:
 
     bad = (
         keys.isNull()
-        | ~(has("wyId") | has("matchId"))
-        | (has("wyId") & ~integer("$.wyId"))
-        | (~has("wyId") & has("matchId") & ~integer("$.id"))
+        | ~((has("wyId") & integer("$.wyId")) | (has("matchId") & integer("$.id")))
     )
     return lines.filter(bad).select("feed_offset", "arrived_at", "value")
 
 
-def _parsed(lines: DataFrame, key: str, schema: T.StructType, exclude: str | None) -> DataFrame:
-    keys = _keys()
-    kind = F.coalesce(F.array_contains(keys, key), F.lit(False))
-    if exclude is not None:
-        kind = kind & ~F.coalesce(F.array_contains(keys, exclude), F.lit(False))
+def _parsed(lines: DataFrame, key: str, schema: T.StructType) -> DataFrame:
     return (
         lines.filter(F.col("value").contains(f'"{key}"'))
-        .filter(kind)
+        .filter(F.coalesce(F.array_contains(_keys(), key), F.lit(False)))
         .select("feed_offset", "arrived_at", F.from_json(strip_ws("value"), schema).alias("r"))
     )
 
 
 def match_records(lines: DataFrame) -> DataFrame:
     """Every decoded match-record line (repeats kept): offset, arrival and the record."""
-    return _parsed(lines, "wyId", MATCH_RECORD, None).filter(F.col("r.wyId").isNotNull())
+    return _parsed(lines, "wyId", MATCH_RECORD).filter(F.col("r.wyId").isNotNull())
 
 
 def event_records(lines: DataFrame) -> DataFrame:
     """Every decoded event line (repeats kept): offset, arrival and the record."""
-    return _parsed(lines, "matchId", EVENT_RECORD, "wyId").filter(F.col("r.id").isNotNull())
+    return _parsed(lines, "matchId", EVENT_RECORD).filter(F.col("r.id").isNotNull())
 
 
 def _side(pos: int) -> Column:

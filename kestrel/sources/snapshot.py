@@ -1,16 +1,16 @@
 """Versioned publication of result tables.
 
-A snapshot version is a folder ``<root>/v=<n>/`` holding one Parquet table per
-result (and the profiles also as JSON lines).  The version becomes visible only
-when its row is appended to ``<root>/_manifest`` after every table is written, so a
-reader never sees a half-written version, and earlier versions are never touched.
-Writing the same version again (a retried micro-batch) overwrites only that
-version's folders and re-appends an identical manifest row, which readers
-deduplicate.
+Every attempt to publish a version writes to a folder of its own, ``<root>/v=<n>/<attempt>/``, with
+one Parquet table per result (and the profiles also as JSON lines).  The version becomes visible
+when ``<root>/_manifest`` names that folder, after every table is written.  So a reader never sees a
+half-written version, earlier versions are never touched, and an attempt that fails leaves nothing
+in the way of the next.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +33,6 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return m.agg(F.max("version")).first()[0]
 
 
-def version_path(root: str, version: int, table: str) -> str:
-    return f"{root}/v={version}/{table}"
-
-
 def publish(
     spark: SparkSession,
     root: str,
@@ -50,37 +46,40 @@ def publish(
     Returns the version and the row count of every written table, counted from
     the written files (None when ``count_rows`` is off).
     """
-    # A new version never writes over an existing folder; an explicit version is a retry of
-    # the caller's own earlier, uncommitted attempt and replaces what that attempt wrote.
-    mode = "overwrite" if version is not None else "errorifexists"
     if version is None:
-        current = latest_version(spark, root)
-        version = 1 if current is None else current + 1
+        version = (latest_version(spark, root) or 0) + 1
+    folder = f"v={version}/{uuid.uuid4().hex}"
     rows: dict[str, int | None] = {}
     for name, df in tables.items():
-        path = version_path(root, version, name)
-        df.write.mode(mode).parquet(path)
+        path = f"{root}/{folder}/{name}"
+        df.write.parquet(path)
         if name in json_tables:
-            df.write.mode(mode).json(version_path(root, version, f"{name}_json"))
+            df.write.json(f"{path}_json")
         rows[name] = spark.read.parquet(path).count() if count_rows else None
     entry = spark.createDataFrame(
-        [(version, name, n) for name, n in rows.items()], "version int, table_name string, rows bigint"
+        [(version, name, n, folder) for name, n in rows.items()],
+        "version int, table_name string, rows bigint, folder string",
     )
-    entry.write.mode("append").parquet(f"{root}/{MANIFEST}")
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
     return version, rows
 
 
+def _table_path(spark: SparkSession, root: str, table: str, version: int | None) -> str:
+    """Where the given (default: latest) committed version keeps ``table``."""
+    manifest = _manifest(spark, root)
+    if manifest is not None:
+        version = version or latest_version(spark, root)
+        folder = manifest.filter((F.col("version") == version) & (F.col("table_name") == table)).agg(F.max("folder"))
+        if found := folder.first()[0]:
+            return f"{root}/{found}/{table}"
+    raise FileNotFoundError(f"no published version of {table} under {root}")
+
+
 def read_table(spark: SparkSession, root: str, table: str, version: int | None = None) -> DataFrame:
     """One table of the given (default: latest) committed version."""
-    if version is None:
-        version = latest_version(spark, root)
-        if version is None:
-            raise FileNotFoundError(f"no published version under {root}")
-    return spark.read.parquet(version_path(root, version, table))
+    return spark.read.parquet(_table_path(spark, root, table, version))
 
 
 def read_json_table(spark: SparkSession, root: str, table: str, schema, version: int | None = None) -> DataFrame:
     """A table published as JSON lines, read back with its schema."""
-    if version is None:
-        version = latest_version(spark, root)
-    return spark.read.schema(schema).json(version_path(root, version, f"{table}_json"))
+    return spark.read.schema(schema).json(f"{_table_path(spark, root, table, version)}_json")

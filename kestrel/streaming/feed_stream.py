@@ -55,6 +55,17 @@ def decoded_items(lines: DataFrame) -> DataFrame:
     return lines.select(*base).join(matches.unionByName(events), "feed_offset", "inner")
 
 
+def numbered_lines(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Lines with a ``feed_offset``; where the source gives none, it grows within and across batches.
+
+    The number depends on the batch and the line's place in it, so a retried batch numbers alike.
+    """
+    if "feed_offset" in batch.columns:
+        return batch
+    place = F.monotonically_increasing_id()
+    return batch.select((F.lit(batch_id) * F.lit(1 << 43) + place).alias("feed_offset"), "arrived_at", "value")
+
+
 class FeedStreamJob:
     """State folders and the micro-batch function of the live feed job."""
 
@@ -156,7 +167,7 @@ class FeedStreamJob:
         SN.publish(self.spark, self.published_dir, state, version=batch_id + 1, count_rows=False)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = numbered_lines(batch, batch_id).persist()
         try:
             if batch.isEmpty():
                 return
@@ -208,10 +219,10 @@ def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
 
 
 def socket_feed(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Feed lines from a text socket, numbered by arrival (for a live producer)."""
-    lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
-    return lines.select(
-        F.monotonically_increasing_id().alias("feed_offset"),
-        F.current_timestamp().alias("arrived_at"),
-        F.col("value"),
-    )
+    """Feed lines from a text socket (for a live producer)."""
+    return text_feed(spark.readStream.format("socket").option("host", host).option("port", port).load())
+
+
+def text_feed(lines: DataFrame) -> DataFrame:
+    """Feed lines from any stream of text lines; the job numbers them by arrival."""
+    return lines.select(F.current_timestamp().alias("arrived_at"), F.col("value"))
