@@ -39,7 +39,7 @@ SPACE = 0x2581  # how the vocabulary writes a space
 LITERAL_SPACE_SIGN = 0x110000  # stands for that sign where a text contains it, and is in no piece
 MODEL_FILE = "piece_bpe_32k.model"
 SAMPLE_TYPE = "array<struct<log_prob:double,log_inclusion:double,pieces:array<int>>>"
-CHARS_AT_ONCE = 300_000
+CHARS_AT_ONCE = 500_000
 NONE = -1  # no piece starts at this character
 _U = np.uint64
 # Beginnings less likely than this cannot hold the best region in double precision.
@@ -133,7 +133,14 @@ def build_lattices(codes: np.ndarray, room: np.ndarray, vocabulary: Vocabulary)
     starts, spans, pieces = [], [], []
     while len(at):
         key = state << 21 | codes[at + length]
-        slot = np.minimum(np.searchsorted(vocabulary.step_keys, key), len(vocabulary.step_keys) - 1)
+        if length:
+            slot = np.searchsorted(vocabulary.step_keys, key)
+        else:  # few characters occur, so each is looked up once
+            present = np.flatnonzero(np.bincount(codes))
+            slot_of = np.zeros(present[-1] + 1 if n else 0, np.int64)
+            slot_of[present] = np.searchsorted(vocabulary.step_keys, present)
+            slot = slot_of[key]
+        slot = np.minimum(slot, len(vocabulary.step_keys) - 1)
         known = vocabulary.step_keys[slot] == key
         length += 1
         at, state = at[known], vocabulary.step_states[slot[known]].astype(np.int64)
@@ -433,7 +440,7 @@ def decoded(pieces: Column, vocabulary: Vocabulary) -> Column:
     def decode(rows: pa.Array) -> pa.Array:
         texts = []
         for ids in rows:
-            joined = b"".join(map(piece_bytes.__getitem__, ids.values.to_pylist())) if ids.is_valid else None
+            joined = b"".join(map(piece_bytes.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else None
             texts.append(None if joined is None else joined[1:])
         return pa.array(texts, pa.binary()).cast(pa.string())
 
