@@ -15,8 +15,6 @@ are read; repeated rows are kept.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,18 +54,22 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(larger == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / larger)
 
 
-def with_next_row(rows: DataFrame, id_col: str, derive: dict[str, Column], parts: int) -> DataFrame:
+def with_next_row(
+    rows: DataFrame, id_col: str, derive: dict[str, Column], parts: int | None = None
+) -> DataFrame:
     """Add ``next_<name>`` for each derived column: its value in the row with the next larger id.
 
-    The last row is followed by the first.  Ids are cut into ``parts`` ranges that begin at ids taken
+    The last row is followed by the first.  Ids are cut into ``parts`` ranges (by default one for
+    each shuffle partition, so that tasks stay small on large tables) that begin at ids taken
     from the table, so the row after a range is known beforehand; it is sent to both ranges, and no
     task sees more than one range.  Rows without an id stand before all others.
     """
     key = F.col(id_col)
+    parts = parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = rows.agg(F.percentile_approx(id_col, [i / parts for i in range(parts)], 100 * parts)).first()[0] or []
     starts = sorted(set(found))
-    before = [F.when(key >= F.lit(s), 1).otherwise(0) for s in starts]
-    place = F.greatest(F.coalesce(reduce(lambda a, b: a + b, before, F.lit(0)), F.lit(0)) - 1, F.lit(0))
+    before = F.size(F.filter(F.array(*map(F.lit, starts)), lambda s: s <= key)) if starts else F.lit(0)
+    place = F.greatest(before - 1, F.lit(0))
     last = max(len(starts) - 1, 0)
     home = F.struct(place.alias("part"), F.lit(False).alias("guard"))
     guard = F.struct(F.when(place == 0, last).otherwise(place - 1).alias("part"), F.lit(True).alias("guard"))
@@ -84,7 +86,7 @@ def with_next_row(rows: DataFrame, id_col: str, derive: dict[str, Column], parts
 
 
 def edited_fingerprints(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = K, parts: int = 64
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = K, parts: int | None = None
 ) -> DataFrame:
     """Fingerprint every text and an edited form of it, to see how far an edit moves a fingerprint.
 
