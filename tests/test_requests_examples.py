@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from kestrel.operators import clustering as K
 from kestrel.operators import requests as Q
 from kestrel.operators.metrics import CORRECTED, LITERAL
@@ -182,3 +184,17 @@ def test_label_parsing_matches_python(spark):
     got = {r["i"]: tuple(r)[1:] for r in df.select("i", parts["team_a"], parts["team_b"], parts["score_a"], parts["score_b"]).collect()}
     for i, label in enumerate(labels):
         assert got[i] == parse(label), label
+
+
+def test_failed_publish_leaves_room_for_the_next(spark, scratch):
+    root = scratch + "/snap"
+    good = spark.range(3)
+    broken = spark.range(3).selectExpr("raise_error('made to fail') as id")
+    SN.publish(spark, root, {"a": good, "b": good})
+    with pytest.raises(Exception, match="made to fail"):
+        SN.publish(spark, root, {"a": spark.range(9), "b": broken})
+    assert SN.read_table(spark, root, "a").count() == 3
+    version, _ = SN.publish(spark, root, {"a": spark.range(5), "b": good})
+    assert version == 2
+    assert SN.read_table(spark, root, "a").count() == 5
+    assert SN.read_table(spark, root, "a", 1).count() == 3
