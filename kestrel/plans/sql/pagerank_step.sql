@@ -18,5 +18,5 @@ got AS (
   WHERE e.dst IN (SELECT node FROM ranks)
   GROUP BY e.dst
 )
-SELECT ranks.node, floor((0.15 + 0.85 * coalesce(got.received, 0)) * 100000 + 0.5 + 1e-6) / 100000 AS rank
+SELECT ranks.node, CAST(round(CAST(CAST(0.15 + 0.85 * coalesce(got.received, 0) AS VARCHAR) AS DECIMAL(38, 20)), 5) AS DOUBLE) AS rank
 FROM ranks LEFT JOIN got USING (node)
