@@ -2,9 +2,9 @@
 
 ``League`` builds the shared intermediate results lazily, so each job's plan holds
 only the branches it needs.  The two results that most jobs read several times --
-the decoded match rows and the per-player facts -- are written once to the
-checkpoint folder (a reliable checkpoint) when first needed, so the JSON decode of
-the feed runs once per job instead of once per branch of the plan.
+the decoded match rows and the per-player facts -- are written once as tables below
+the work folder when first needed, so the JSON decode of the feed runs once per job
+instead of once per branch of the plan, and each reader takes only its own columns.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from kestrel.operators import matches as M
 from kestrel.operators import ratings as R
 from kestrel.operators.metrics import CORRECTED, LITERAL
 from kestrel.sources import dimensions as D
-from kestrel.session import work_dir
+from kestrel.session import fresh_dir
 from kestrel.sources import feed as FD
+from kestrel.sources.sinks import write_table
 
 
 class League:
@@ -32,11 +33,8 @@ class League:
         self.materialize = materialize
         self._facts: dict[str, DataFrame] = {}
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.materialize:
-            return df
-        work_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return write_table(df, fresh_dir(df.sparkSession, name)) if self.materialize else df
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "League":
@@ -48,7 +46,7 @@ class League:
 
     @cached_property
     def matches_full(self) -> DataFrame:
-        return self._keep(FD.feed_matches_full(self.lines))
+        return self._keep(FD.feed_matches_full(self.lines), "matches")
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -77,7 +75,7 @@ class League:
     def facts(self, rules: str = LITERAL) -> DataFrame:
         if rules not in self._facts:
             self._facts[rules] = self._keep(
-                R.player_match_facts(self.participant_events, self.appearances, self.matches, rules)
+                R.player_match_facts(self.participant_events, self.appearances, self.matches, rules), "facts"
             )
         return self._facts[rules]
 
@@ -98,14 +96,23 @@ def _league(spark: SparkSession, data_dir: str) -> League:
     return League.load(spark, data_dir)
 
 
-def feed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per match record of the feed."""
-    return _league(spark, data_dir).matches
+def _set_aside(lines: DataFrame, path: str | None) -> None:
+    """Write the feed lines that do not decode, so they can be looked into."""
+    write_table(FD.feed_rejects(lines), path or fresh_dir(lines.sparkSession, "feed_rejects"))
 
 
-def feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per event of the feed."""
-    return _league(spark, data_dir).events
+def feed_matches(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """One typed row per match record of the feed; lines that do not decode are set aside."""
+    lg = _league(spark, data_dir)
+    _set_aside(lg.lines, rejects_path)
+    return lg.matches
+
+
+def feed_events(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """One typed row per event of the feed; lines that do not decode are set aside."""
+    lg = _league(spark, data_dir)
+    _set_aside(lg.lines, rejects_path)
+    return lg.events
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,9 +235,9 @@ def running_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.running_accuracy(lg.facts(LITERAL), lg.matches)
 
 
-def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Career profile of every known player under the literal rules."""
-    return _league(spark, data_dir).profiles(LITERAL)
+def player_profiles(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Career profile of every known player under the literal rules, written as a table and read back."""
+    return write_table(_league(spark, data_dir).profiles(LITERAL), path or fresh_dir(spark, "profiles"))
 
 
 def player_profiles_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,9 +252,9 @@ def player_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _league(spark, data_dir).pairs(LITERAL)
 
 
-def pair_chemistry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chemistry of every pair who shared a match."""
-    return _league(spark, data_dir).chemistry(LITERAL)
+def pair_chemistry(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Chemistry of every pair who shared a match, written as a table and read back."""
+    return write_table(_league(spark, data_dir).chemistry(LITERAL), path or fresh_dir(spark, "chemistry"))
 
 
 def pair_chemistry_corrected(spark: SparkSession, data_dir: str) -> DataFrame:

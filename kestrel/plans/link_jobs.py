@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import graph as G
-from kestrel.sources.links import read_link_lines, write_graph, write_ranks
+from kestrel.session import fresh_dir, kept
+from kestrel.sources.links import read_adjacency, read_link_lines, write_graph, write_ranks
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +22,11 @@ def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return _edges(spark, data_dir)
 
 
-def link_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjacency list of every source node."""
-    return G.link_adjacency(_edges(spark, data_dir))
+def link_adjacency(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Adjacency list of every source node, stored with a rank file (rank 1 per source) and read back."""
+    path = path or fresh_dir(spark, "link_graph")
+    write_adjacency_and_ranks(spark, data_dir, path)
+    return read_adjacency(spark, f"{path}/adjacency")
 
 
 def link_initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +49,11 @@ def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.rank_contributions(_edges(spark, data_dir), _ranks(spark, data_dir))
 
 
-def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One damped step from the stored rank vector."""
-    return G.pagerank_step(_edges(spark, data_dir), _ranks(spark, data_dir))
+def pagerank_step(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One damped step from the stored rank vector; the new ranks are written in the format they are read in."""
+    ranks = kept(G.pagerank_step(_edges(spark, data_dir), _ranks(spark, data_dir)))
+    write_ranks(ranks, path or fresh_dir(spark, "link_ranks"))
+    return ranks
 
 
 def pagerank_steps(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -65,8 +70,3 @@ def write_adjacency_and_ranks(spark: SparkSession, data_dir: str, path: str) ->
     """Write the adjacency lists and the side rank file (rank 1 per source) from one edge scan."""
     edges = _edges(spark, data_dir)
     write_graph(G.link_adjacency(edges), G.link_initial_ranks(edges), path)
-
-
-def write_pagerank_step(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write the ranks after one step as ``node,rank`` lines, the format the vector is read in."""
-    write_ranks(pagerank_step(spark, data_dir), path)

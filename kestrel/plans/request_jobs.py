@@ -17,7 +17,7 @@ from kestrel.operators import requests as Q
 from kestrel.operators.metrics import CORRECTED, LITERAL
 from kestrel.operators.ratings import FACT_COLUMNS
 from kestrel.plans.feed_jobs import League
-from kestrel.session import work_dir
+from kestrel.session import fresh_dir, kept, work_dir
 from kestrel.sources import dimensions as D
 from kestrel.sources import snapshot as SN
 from kestrel.sources.sinks import write_json_lines
@@ -50,20 +50,13 @@ def cluster_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clustered(profiles)[1]
 
 
-def impute_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles with cold-start players given their cluster's mean rating."""
+def impute_ratings(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Cold-start players given their cluster's mean rating; the full profiles are written as JSON lines."""
     profiles = _profiles(spark, data_dir)
     clusters, ratings = _clustered(profiles)
-    return K.impute_ratings(profiles, clusters, ratings)
-
-
-def write_imputed_profiles(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """The clustering job's output: full profiles with imputed ratings, written as JSON lines."""
-    profiles = _profiles(spark, data_dir)
-    clusters, ratings = _clustered(profiles)
-    updated = K.imputed_profiles(profiles, K.impute_ratings(profiles, clusters, ratings))
-    write_json_lines(updated, path)
-    return spark.read.schema(updated.schema).json(path)
+    imputed = kept(K.impute_ratings(profiles, clusters, ratings))
+    write_json_lines(K.imputed_profiles(profiles, imputed), path or fresh_dir(spark, "imputed_profiles"))
+    return imputed
 
 
 def snapshot_root(spark: SparkSession, data_dir: str) -> str:
@@ -206,11 +199,11 @@ def lookup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return Service(spark, data_dir).match_lookups
 
 
-def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly one JSON answer per request, from a snapshot newly published for them."""
-    return _published_service(spark, data_dir).answers()
-
+def answer_requests(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Exactly one JSON answer per request, from a snapshot newly published for them.
 
-def write_answers(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write one JSON line per request with its kind and answer."""
-    write_json_lines(_published_service(spark, data_dir).answers(), path)
+    Also written as JSON lines with each request's kind and answer.
+    """
+    answers = kept(_published_service(spark, data_dir).answers())
+    write_json_lines(answers, path or fresh_dir(spark, "answers"))
+    return answers

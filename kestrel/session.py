@@ -28,6 +28,12 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the work folder, for results that are both written and returned."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load the stored table ``name`` (a Parquet file or folder) from ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

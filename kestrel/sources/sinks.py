@@ -1,4 +1,4 @@
-"""Result writers: ``key,value`` text lines and JSON lines."""
+"""Result writers: tables, ``key,value`` text lines and JSON lines."""
 
 from __future__ import annotations
 
@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table and return it read back, so later steps read only the columns they need."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_key_values(df: DataFrame, key: str, value: str, path: str) -> None:
     """Write ``key,value`` lines sorted by key (a range-partitioned global sort)."""
     (

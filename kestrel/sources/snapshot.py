@@ -83,3 +83,8 @@ def read_table(spark: SparkSession, root: str, table: str, version: int | None =
 def read_json_table(spark: SparkSession, root: str, table: str, schema, version: int | None = None) -> DataFrame:
     """A table published as JSON lines, read back with its schema."""
     return spark.read.schema(schema).json(f"{_table_path(spark, root, table, version)}_json")
+
+
+def read_json_documents(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Tables stored as whole JSON documents, such as an array over several lines: one row per object."""
+    return spark.read.schema(schema).option("multiLine", True).json(path)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from kestrel.operators import graph as G
-from kestrel.plans import link_jobs, request_jobs
+from kestrel.plans import feed_jobs, link_jobs, request_jobs, sketch_jobs
 from kestrel.sources.links import read_adjacency, read_rank_text, write_graph
 from kestrel.sources.sinks import write_counts_as_lines
 from tests.compare import same_rows, spark_rows
 
 
 def test_imputed_profiles_round_trip(spark, sf0001, scratch):
-    back = request_jobs.write_imputed_profiles(spark, sf0001, f"{scratch}/profiles")
-    expected = request_jobs.impute_ratings(spark, sf0001)
-    ok, why = same_rows(spark_rows(back.select("player_id", "no_matches", "cluster", "rating")), spark_rows(expected))
+    expected = request_jobs.impute_ratings(spark, sf0001, f"{scratch}/profiles")
+    back = spark.read.schema(expected.schema).json(f"{scratch}/profiles")
+    ok, why = same_rows(spark_rows(back), spark_rows(expected))
     assert ok, why
 
 
@@ -31,21 +31,34 @@ def test_count_lines(spark, scratch):
     assert sorted(r[0] for r in spark.read.text(f"{scratch}/counts").collect()) == ["recognized,3", "unrecognized_weekend,1"]
 
 
-def test_job_writers(spark, sf0001, scratch):
-    from kestrel.plans import sketch_jobs
-
-    sketch_jobs.write_recognition_counts(spark, sf0001, f"{scratch}/counts2")
-    counts = dict(r[0].split(",") for r in spark.read.text(f"{scratch}/counts2").collect())
-    row = sketch_jobs.sketch_recognition_counts(spark, sf0001).first()
+def test_sketch_outputs(spark, sf0001, scratch):
+    row = sketch_jobs.sketch_recognition_counts(spark, sf0001, path=f"{scratch}/counts").first()
+    counts = dict(r[0].split(",") for r in spark.read.text(f"{scratch}/counts").collect())
     assert counts == {"recognized": str(row["recognized"]), "unrecognized_weekend": str(row["unrecognized_weekend"])}
-    sketch_jobs.write_far_starts_by_country(spark, sf0001, f"{scratch}/far")
-    lines = [r[0] for r in spark.read.text(f"{scratch}/far").collect()]
-    assert lines == sorted(lines)
-    assert len(lines) == sketch_jobs.sketch_far_starts_by_country(spark, sf0001).count()
-    link_jobs.write_pagerank_step(spark, sf0001, f"{scratch}/step")
+    for job in (sketch_jobs.sketch_far_starts_by_country, sketch_jobs.shape_unrecognized_by_country):
+        path = f"{scratch}/{job.__name__}"
+        rows = job(spark, sf0001, path=path).collect()
+        lines = [r[0] for r in spark.read.text(path).collect()]
+        assert lines == [f"{r['countrycode']},{r['n']}" for r in sorted(rows, key=lambda r: r["countrycode"])]
+    sketch_jobs.valid_sketches(spark, sf0001, path=f"{scratch}/rejects")
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    assert rejects.count() == sketch_jobs.sketch_rejects(spark, sf0001).count() > 0
+
+
+def test_link_outputs(spark, sf0001, scratch):
+    step = link_jobs.pagerank_step(spark, sf0001, path=f"{scratch}/step")
     back = G.link_ranks_clean(read_rank_text(spark, f"{scratch}/step"))
-    ok, why = same_rows(spark_rows(back), spark_rows(link_jobs.pagerank_step(spark, sf0001)))
+    ok, why = same_rows(spark_rows(back), spark_rows(step))
     assert ok, why
-    request_jobs.write_answers(spark, sf0001, f"{scratch}/answers")
+    lists = link_jobs.link_adjacency(spark, sf0001, path=f"{scratch}/graph")
+    assert read_rank_text(spark, f"{scratch}/graph/ranks").count() == lists.count()
+
+
+def test_feed_outputs(spark, sf0001, scratch):
+    feed_jobs.feed_events(spark, sf0001, rejects_path=f"{scratch}/rejects")
+    assert spark.read.parquet(f"{scratch}/rejects").count() == feed_jobs.feed_rejects(spark, sf0001).count() > 0
+    chemistry = feed_jobs.pair_chemistry(spark, sf0001, path=f"{scratch}/chemistry")
+    assert spark.read.parquet(f"{scratch}/chemistry").count() == chemistry.count() > 0
+    request_jobs.answer_requests(spark, sf0001, path=f"{scratch}/answers")
     answers = spark.read.json(f"{scratch}/answers")
     assert answers.count() == spark.read.parquet(f"{sf0001}/requests.parquet").count()

@@ -8,6 +8,7 @@ from kestrel.operators import graph as G
 from kestrel.operators import sketches as S
 from kestrel.sources import dimensions as D
 from kestrel.sources.links import read_link_text
+from kestrel.sources.snapshot import read_json_documents
 from kestrel.sources.sketches import read_shape_stats_csv, read_sketches_json
 
 
@@ -51,3 +52,11 @@ def test_edge_text_file(spark, scratch):
         f.write("1\t2\n# comment\n2\t1\r\n3 4\n")
     edges = G.link_edges(read_link_text(spark, f"{scratch}/edges.txt"))
     assert sorted((r["src"], r["dst"]) for r in edges.collect()) == [("1", "2"), ("2", "1")]
+
+
+def test_json_documents_over_several_lines(spark, scratch):
+    profiles = [{"playerId": 7, "name": "Ana", "rating": 0.5}, {"playerId": 8, "name": None, "rating": 0.75}]
+    with open(f"{scratch}/profiles.json", "w") as f:
+        json.dump(profiles, f, indent=2)
+    df = read_json_documents(spark, f"{scratch}/profiles.json", "playerId long, name string, rating double")
+    assert sorted(tuple(r) for r in df.collect()) == [(7, "Ana", 0.5), (8, None, 0.75)]
