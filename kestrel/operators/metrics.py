@@ -142,13 +142,19 @@ def _finish(agg: DataFrame, rules: str) -> DataFrame:
     )
 
 
-def player_metrics(events: DataFrame, appearances: DataFrame, rules: str = LITERAL) -> DataFrame:
+def player_metrics(
+    events: DataFrame, appearances: DataFrame, rules: str = LITERAL, free_kicks: bool = True
+) -> DataFrame:
     """Metrics for every appearance; players without events get the defaults.
 
-    ``events`` are participant events (kind, sub_type, tags, seq, event_id, keys).
+    ``events`` are participant events (kind, sub_type, tags, seq, event_id, keys).  Without
+    ``free_kicks`` the literal free-kick value is 0 and the order of kicks is not worked out,
+    for callers that read other metrics only.
     """
     _check(rules)
-    source = _with_free_kick_order(events) if rules == LITERAL else events
+    source = events
+    if rules == LITERAL:
+        source = _with_free_kick_order(events) if free_kicks else events.withColumn("fk_counted", F.lit(False))
     metrics = _finish(_aggregate(source, rules), rules)
     no_duel = -1.0 if rules == LITERAL else 0.0
     joined = appearances.join(metrics, ["match_id", "player_id"], "left")

@@ -1,12 +1,10 @@
 """Facts, rating histories, running averages and career profiles.
 
-A player's matches are ordered by (kickoff, match_id).  Ratings and halving averages
-are recurrences.  Both steps are ``s -> (s + x) / 2`` (the halving average takes ``x``
-itself while its state is 0), so a run of steps is the affine map
-``s -> s / 2^m + c`` with ``c`` the same run folded from 0.  ``career_folds`` folds
-each block of 64 matches with ``aggregate`` inside a window, and carries the state
-into a block by composing the affine summaries of the blocks before it; no row ever
-folds a whole career.  The literal reading restarts every match from a prior of 0.5;
+A player's matches are ordered by (kickoff, match_id).  Ratings and halving averages are
+recurrences in which every further match halves the weight of all earlier ones, so a match
+that lies ``MEMORY`` matches back no longer shows in a double.  ``career_folds`` therefore
+folds only the latest ``MEMORY`` matches of each row, and its work grows linearly with a career.
+The literal reading restarts every match from a prior of 0.5;
 the corrected one carries the previous rating forward.  Profiles take the last
 values with ``max_by`` in the same partitioning as the windows, so Spark adds no
 second shuffle.
@@ -31,7 +29,7 @@ FACT_COLUMNS = (
 )
 
 
-BLOCK = 64
+MEMORY = 64  # a value this many matches back weighs less than 2^-63
 
 
 def _career() -> Window:
@@ -46,52 +44,26 @@ def _halving_step(s: Column, x: Column) -> Column:
     return F.when(s == 0, x).otherwise((s + x) / 2)
 
 
-def _composer(restart: bool):
-    """Apply one earlier block's affine summary to the state entering it."""
-
-    def compose(st: Column, b: Column) -> Column:
-        moved = b["a"] * st + b["lin"]
-        return F.when(st == 0, b["zero"]).otherwise(moved) if restart else moved
-
-    return compose
-
-
-def career_folds(df: DataFrame, folds: dict[str, tuple[str, float, bool]], block: int = BLOCK) -> DataFrame:
+def career_folds(df: DataFrame, folds: dict[str, tuple[str, float, bool]]) -> DataFrame:
     """Add one column per fold: the state after each of a player's matches.
 
     ``folds`` maps an output column to (value column, initial state, restart), where
     restart means the halving rule (take the value while the state is 0).  Values of a
     restarting fold must not be negative (pass accuracy and shot effectiveness are
-    ratios of counts), so once its state is positive every later step is affine.
+    ratios of counts), so its state stays positive from the first positive value on.
     ``df`` needs player_id, match_id and kickoff.
     """
-    df = df.withColumn("_n", F.row_number().over(_career()) - 1).withColumn("_blk", F.floor(F.col("_n") / block))
-    # Every later window orders by (block, kickoff, match_id), the career order, so they share one sort.
-    career = Window.partitionBy("player_id").orderBy("_blk", "kickoff", "match_id")
-    in_block = (
-        Window.partitionBy("player_id", "_blk").orderBy("kickoff", "match_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    upto = career.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    block_end = F.coalesce(F.lead("_blk").over(career) != F.col("_blk"), F.lit(True))
+    recent = _career().rowsBetween(1 - MEMORY, Window.currentRow)
+    older = _career().rowsBetween(Window.unboundedPreceding, -MEMORY)
     for out, (value, init, restart) in folds.items():
-        vals = F.collect_list(F.col(value).cast("double")).over(in_block)
-        df = (
-            df.withColumn(f"_{out}_a", F.pow(F.lit(0.5), F.size(vals)))
-            .withColumn(f"_{out}_lin", F.aggregate(vals, F.lit(0.0), _half_step))
-            .withColumn(f"_{out}_zero", F.aggregate(vals, F.lit(0.0), _halving_step) if restart else F.lit(None))
-        )
-        summary = F.struct(
-            F.col("_blk").alias("blk"), F.col(f"_{out}_a").alias("a"),
-            F.col(f"_{out}_lin").alias("lin"), F.col(f"_{out}_zero").alias("zero"),
-        )
-        earlier = F.filter(F.collect_list(F.when(block_end, summary)).over(upto), lambda b: b["blk"] < F.col("_blk"))
-
-        incoming = F.aggregate(earlier, F.lit(float(init)), _composer(restart))
-        a, lin, zero = F.col(f"_{out}_a"), F.col(f"_{out}_lin"), F.col(f"_{out}_zero")
-        state = F.when(incoming == 0, zero).otherwise(a * incoming + lin) if restart else a * incoming + lin
-        df = df.withColumn(out, state).drop(f"_{out}_a", f"_{out}_lin", f"_{out}_zero")
-    return df.drop("_n", "_blk")
+        x = F.col(value).cast("double")
+        df = df.withColumn("_recent", F.collect_list(x).over(recent)).withColumn("_older", F.max(x).over(older))
+        start = F.when(F.col("_older").isNull(), F.lit(float(init))).otherwise(F.lit(0.0))
+        state = F.aggregate("_recent", start, _half_step)
+        if restart:
+            state = F.when(F.col("_older") > 0, state).otherwise(F.aggregate("_recent", start, _halving_step))
+        df = df.withColumn(out, state).drop("_recent", "_older")
+    return df
 
 
 def player_match_facts(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators import chemistry as C
 from kestrel.operators import matches as M
 from kestrel.operators import ratings as R
-from kestrel.operators.metrics import CORRECTED, LITERAL
+from kestrel.operators.metrics import CORRECTED, LITERAL, player_metrics
 from kestrel.sources import dimensions as D
 from kestrel.session import fresh_dir
 from kestrel.sources import feed as FD
@@ -169,7 +169,10 @@ def participant_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metric(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return _league(spark, data_dir).facts(LITERAL).select("match_id", "player_id", *columns)
+    """Single metrics straight from the events, so that only their own sums are computed."""
+    lg = _league(spark, data_dir)
+    metrics = player_metrics(lg.participant_events, lg.appearances, LITERAL, free_kicks="fk_eff" in columns)
+    return metrics.select("match_id", "player_id", *columns)
 
 
 def pass_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

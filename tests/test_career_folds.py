@@ -1,12 +1,10 @@
-"""Blocked career folds equal a plain sequential fold, whatever the block size."""
+"""Career folds equal a plain sequential fold, for careers shorter and longer than their memory."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
 
-import pytest
-
 from kestrel.operators.ratings import career_folds
 
 
@@ -28,20 +26,22 @@ def frame(spark, careers):
     return spark.createDataFrame(rows, "player_id long, match_id long, kickoff timestamp, v double")
 
 
-@pytest.mark.parametrize("block", [1, 2, 3, 64])
-def test_blocked_equals_sequential(spark, block):
-    rnd = random.Random(block)
+def test_folds_equal_a_sequential_fold(spark):
+    rnd = random.Random(5)
     careers = {
         1: [0.9, 0.2],
         2: [0, 0.8, 0, 0.6],
         3: [0, 0, 0, 0.25, 0.5, 0, 1],
         4: [rnd.random() * (rnd.random() > 0.3) for _ in range(40)],
         5: [rnd.uniform(-1, 1) for _ in range(23)],
+        6: [rnd.random() * (rnd.random() > 0.3) for _ in range(300)],
+        7: [0.0] * 100 + [0.8, 0.2, 0.0, 0.4],  # first value after a long run of zeros
+        8: [0.8] + [0.0] * 100 + [0.5, 0.5],  # a long run of zeros after the first value
+        9: [rnd.uniform(-1, 1) for _ in range(65)],
     }
     df = career_folds(
         frame(spark, careers),
         {"rating": ("v", 0.5, False), "halving": ("v", 0.0, True)},
-        block=block,
     )
     got = {}
     for r in df.collect():
@@ -55,7 +55,7 @@ def test_blocked_equals_sequential(spark, block):
 
 def test_worked_sequences(spark):
     df = career_folds(frame(spark, {1: [0.9, 0.2], 2: [0, 0.8, 0, 0.6]}),
-                      {"rating": ("v", 0.5, False), "halving": ("v", 0.0, True)}, block=1)
+                      {"rating": ("v", 0.5, False), "halving": ("v", 0.0, True)})
     got = {(r["player_id"], r["match_id"]): (round(r["rating"], 9), round(r["halving"], 9)) for r in df.collect()}
     assert [got[(1, 1000)][0], got[(1, 1001)][0]] == [0.7, 0.45]
     assert [got[(2, 2000 + i)][1] for i in range(4)] == [0.0, 0.8, 0.4, 0.5]
