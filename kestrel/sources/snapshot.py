@@ -5,6 +5,9 @@ one Parquet table per result (and the profiles also as JSON lines).  The version
 when ``<root>/_manifest`` names that folder, after every table is written.  So a reader never sees a
 half-written version, earlier versions are never touched, and an attempt that fails leaves nothing
 in the way of the next.
+
+Tables kept in buckets are published in part: a version writes only the buckets that changed, and a
+reader takes the newest folder of every bucket.
 """
 
 from __future__ import annotations
@@ -40,11 +43,14 @@ def publish(
     version: int | None = None,
     json_tables: tuple[str, ...] = (),
     count_rows: bool = True,
+    bucketed: dict[str, DataFrame] | None = None,
+    changed: list[int] | None = None,
 ) -> tuple[int, dict[str, int | None]]:
     """Write ``tables`` as one new version (or as ``version``) and commit it.
 
     Returns the version and the row count of every written table, counted from
-    the written files (None when ``count_rows`` is off).
+    the written files (None when ``count_rows`` is off).  ``bucketed`` tables have a column
+    ``bucket`` and hold all rows of the ``changed`` buckets; other buckets stay as they were.
     """
     if version is None:
         version = (latest_version(spark, root) or 0) + 1
@@ -56,8 +62,17 @@ def publish(
         if name in json_tables:
             df.write.json(f"{path}_json")
         rows[name] = spark.read.parquet(path).count() if count_rows else None
+    entries = [(version, name, n, folder) for name, n in rows.items()]
+    for name, df in (bucketed or {}).items():
+        path = f"{root}/{folder}/{name}"
+        df.repartition("bucket").write.partitionBy("bucket").parquet(path)
+        present = {r[0] for r in spark.read.schema(df.schema).parquet(path).select("bucket").distinct().collect()}
+        # An empty file keeps the columns known while no bucket has rows.
+        spark.createDataFrame([], df.drop("bucket").schema).write.parquet(f"{path}/columns")
+        entries.append((version, f"{name}/columns", None, folder))
+        entries += [(version, f"{name}/bucket={b}", None, folder if b in present else None) for b in changed or []]
     entry = spark.createDataFrame(
-        [(version, name, n, folder) for name, n in rows.items()],
+        entries,
         "version int, table_name string, rows bigint, folder string",
     )
     entry.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
@@ -80,6 +95,23 @@ def read_table(spark: SparkSession, root: str, table: str, version: int | None =
     return spark.read.parquet(_table_path(spark, root, table, version))
 
 
+def read_buckets(
+    spark: SparkSession, root: str, table: str, version: int | None = None, buckets: list[int] | None = None
+) -> DataFrame:
+    """A bucketed table as of the given (default: latest) version; only some ``buckets`` if given."""
+    manifest = _manifest(spark, root)
+    if manifest is None:
+        raise FileNotFoundError(f"no published version of {table} under {root}")
+    parts = manifest.filter(F.col("table_name").startswith(f"{table}/"))
+    if version is not None:
+        parts = parts.filter(F.col("version") <= version)
+    if buckets is not None:
+        parts = parts.filter(F.col("table_name").isin(f"{table}/columns", *[f"{table}/bucket={b}" for b in buckets]))
+    newest = parts.groupBy("table_name").agg(F.max(F.struct("version", "folder")).alias("newest"))
+    folders = newest.select("table_name", "newest.folder").filter(F.col("folder").isNotNull()).collect()
+    return spark.read.parquet(*[f"{root}/{r['folder']}/{r['table_name']}" for r in folders])
+
+
 def read_json_table(spark: SparkSession, root: str, table: str, schema, version: int | None = None) -> DataFrame:
     """A table published as JSON lines, read back with its schema."""
     return spark.read.schema(schema).json(f"{_table_path(spark, root, table, version)}_json")

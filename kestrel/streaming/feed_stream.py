@@ -13,9 +13,9 @@ tables and uses ``foreachBatch``:
    table jobs.  Events that arrived before their match record are stored and count
    as soon as the record arrives; late events and re-sent lines simply revise the
    match.
-3. Facts, per-match pair steps, match rows and reports of untouched matches are
-   carried over from the previous version; profiles and chemistry are refolded
-   from those tables, and everything is published as version ``batch_id + 1``.
+3. Facts, per-match pair steps, match rows and reports are kept in match buckets, and
+   only the buckets that the batch touches are written again.  Profiles and chemistry are
+   refolded from those tables, and everything is published as version ``batch_id + 1``.
    A version is visible only once its manifest row is written, after all tables.
 
 Source progress is tracked by the query's checkpoint, so after a stop the job
@@ -38,7 +38,7 @@ from kestrel.sources import feed as FD
 from kestrel.sources import snapshot as SN
 
 DEFAULT_BUCKETS = 64
-STATE_TABLES = ("matches", "facts", "steps", "reports", "chemistry", "profiles")
+MATCH_TABLES = ("matches", "facts", "steps", "reports")
 
 
 def decoded_items(lines: DataFrame) -> DataFrame:
@@ -117,7 +117,8 @@ class FeedStreamJob:
         return self.spark.read.parquet(self.raw_dir).filter(F.col("batch_id") == batch_id)
 
     # -- step 2 -----------------------------------------------------------------
-    def touched_lines(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def touched_lines(self, stored: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
+        """Matches of the batch, every stored line of theirs, and their buckets."""
         touched = stored.filter(F.col("match_id").isNotNull()).select("match_id").distinct()
         buckets = [r[0] for r in stored.select("bucket").distinct().collect() if r[0] is not None]
         lines = (
@@ -126,45 +127,49 @@ class FeedStreamJob:
             .join(touched, "match_id", "left_semi")
             .select("feed_offset", "arrived_at", "value")
         )
-        return touched, lines
+        return touched, lines, buckets
 
-    def _previous(self, batch_id: int) -> dict[str, DataFrame] | None:
+    def _has_previous(self, batch_id: int) -> bool:
         try:
-            m = self.spark.read.parquet(f"{self.published_dir}/{SN.MANIFEST}")
+            manifest = self.spark.read.parquet(f"{self.published_dir}/{SN.MANIFEST}")
         except AnalysisException:
-            return None
-        prev = m.filter(F.col("version") <= batch_id).agg(F.max("version")).first()[0]
-        if prev is None:
-            return None
-        return {t: SN.read_table(self.spark, self.published_dir, t, prev) for t in STATE_TABLES}
+            return False
+        return not manifest.filter(F.col("version") <= batch_id).isEmpty()
 
     # -- step 3 -----------------------------------------------------------------
-    def refresh(self, touched: DataFrame, lines: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    def refresh(self, touched: DataFrame, lines: DataFrame, buckets: list[int], batch_id: int) -> dict[str, DataFrame]:
+        """New contents of the touched buckets, and chemistry and profiles over all buckets."""
         league = League(lines, self.players_raw, self.teams_raw)
-        new = {
-            "matches": league.matches,
-            "facts": league.facts(LITERAL).persist(),
-            "reports": league.reports(),
-        }
-        self._fresh_facts = new["facts"]
-        new["steps"] = C.player_pairs(new["facts"], LITERAL)
-        prev = self._previous(batch_id)
-        state = {}
-        for name, df in new.items():
-            if prev is None:
-                state[name] = df
-            else:
-                kept = prev[name].join(touched, "match_id", "left_anti")
-                state[name] = kept.unionByName(df.select(*kept.columns))
-        state["facts"] = state["facts"].persist()
-        state["steps"] = state["steps"].persist()
-        state["chemistry"] = C.pair_chemistry(state["steps"])
+        state = {"matches": league.matches, "facts": league.facts(LITERAL), "reports": league.reports()}
+        state["steps"] = C.player_pairs(state["facts"], LITERAL)
+        untouched = [b for b in range(self.buckets) if b not in buckets]
+        whole = {}
+        has_previous = self._has_previous(batch_id)
+        for name in MATCH_TABLES:
+            rows = state[name]
+            if has_previous:
+                old = SN.read_buckets(self.spark, self.published_dir, name, batch_id, buckets)
+                rows = old.join(touched, "match_id", "left_anti").unionByName(rows.select(*old.columns))
+            if name in ("facts", "steps"):
+                rows = rows.persist()
+            whole[name] = rows
+            if has_previous and name != "reports":
+                whole[name] = rows.unionByName(
+                    SN.read_buckets(self.spark, self.published_dir, name, batch_id, untouched)
+                )
+            state[name] = rows
+        state["chemistry"] = C.pair_chemistry(whole["steps"])
         players = D.players_clean(self.players_raw)
-        state["profiles"] = R.player_profiles(players, state["facts"], state["matches"], LITERAL)
+        state["profiles"] = R.player_profiles(players, whole["facts"], whole["matches"], LITERAL)
         return state
 
-    def publish(self, state: dict[str, DataFrame], batch_id: int) -> None:
-        SN.publish(self.spark, self.published_dir, state, version=batch_id + 1, count_rows=False)
+    def publish(self, state: dict[str, DataFrame], buckets: list[int], batch_id: int) -> None:
+        bucket = F.pmod(F.col("match_id"), F.lit(self.buckets)).cast("int")
+        SN.publish(
+            self.spark, self.published_dir, {name: state[name] for name in ("chemistry", "profiles")},
+            version=batch_id + 1, count_rows=False,
+            bucketed={name: state[name].withColumn("bucket", bucket) for name in MATCH_TABLES}, changed=buckets,
+        )
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = numbered_lines(batch, batch_id).persist()
@@ -172,14 +177,13 @@ class FeedStreamJob:
             if batch.isEmpty():
                 return
             stored = self.store_lines(batch, batch_id)
-            touched, lines = self.touched_lines(stored)
-            state = self.refresh(touched, lines, batch_id)
+            touched, lines, buckets = self.touched_lines(stored)
+            state = self.refresh(touched, lines, buckets, batch_id)
             try:
-                self.publish(state, batch_id)
+                self.publish(state, buckets, batch_id)
             finally:
                 for df in state.values():
                     df.unpersist()
-                self._fresh_facts.unpersist()
         finally:
             batch.unpersist()
 
@@ -196,7 +200,8 @@ class FeedStreamJob:
 
     def latest(self, table: str) -> DataFrame:
         """The latest published version of one state table."""
-        return SN.read_table(self.spark, self.published_dir, table)
+        read = SN.read_buckets if table in MATCH_TABLES else SN.read_table
+        return read(self.spark, self.published_dir, table)
 
     def decoded(self) -> DataFrame:
         """Every distinct decoded item with the lowest offset carrying it."""

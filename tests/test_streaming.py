@@ -62,3 +62,14 @@ def test_retried_batch_is_idempotent(spark, scratch):
         assert _rows(twice.latest(table), cols) == _rows(once.latest(table), cols)
     assert twice.decoded().count() == once.decoded().count() == len(a)
     assert spark.read.parquet(twice.raw_dir).count() == len(a)
+
+
+def test_untouched_buckets_keep_their_files(spark, scratch):
+    job = FeedStreamJob(spark, f"{scratch}/state", players_frame(spark), teams_frame(spark), buckets=4)
+    job.process_batch(lines_frame(spark, feed_values(500, 1000)), 0)
+    before = {f for f in job.latest("facts").inputFiles() if "bucket=" in f}
+    later = lines_frame(spark, feed_values(501, 2000)).selectExpr("feed_offset + 100 AS feed_offset", "arrived_at", "value")
+    job.process_batch(later, 1)
+    after = {f for f in job.latest("facts").inputFiles() if "bucket=" in f}
+    assert before and before < after
+    assert {r[0] for r in job.latest("facts").select("match_id").distinct().collect()} == {500, 501}
