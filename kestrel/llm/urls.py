@@ -4,7 +4,8 @@ A rule names a host and a path prefix and fits that host and all its subdomains;
 fitting rule decides.  URLs that no rule fits are judged by a classifier trained from labelled
 URLs.  Its features are read from the URL text alone: length, path depth, share of digits and
 hyphens, character entropy, number of query parameters, and how often URLs under the same host
-suffix were labelled bad.
+suffix were labelled bad.  That rate is taken from all labelled URLs; only the trees are fitted to a
+sample.
 
 Nulls and edge cases: a null URL, or one without ``://``, has an empty host and path, fits no rule
 and is judged by the classifier like any other text.  Without labelled URLs of both kinds there is
@@ -21,7 +22,7 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURES = (
@@ -29,6 +30,8 @@ FEATURES = (
     "suffix_bad_rate",
 )
 ALLOW, BLOCK = "allow", "block"
+# Training URLs get the bad rate of their host suffix from the other folds.
+FOLDS = 5
 # Host and path behind the first "://".
 URL_PATTERN = r"://([^/?#]*)([^?#]*)"
 
@@ -116,11 +119,11 @@ def _with_parts(urls: DataFrame) -> DataFrame:
     return urls.withColumns({"host": host(F.col("_url")), "path": path(F.col("_url"))})
 
 
-def _with_features(parts: DataFrame, suffix_rates: DataFrame, prior: float) -> DataFrame:
+def _with_features(parts: DataFrame, suffix_rates: DataFrame, prior: float, on: Sequence[str] = ("suffix",)) -> DataFrame:
     features = parts.withColumns(lexical_features(F.col("_url"), F.col("host"), F.col("path")))
     return (
         features.withColumn("suffix", host_suffix(F.col("host")))
-        .join(suffix_rates, "suffix", "left")
+        .join(suffix_rates, list(on), "left")
         .withColumn("suffix_bad_rate", F.coalesce("suffix_bad_rate", F.lit(prior)))
     )
 
@@ -134,28 +137,40 @@ def train_url_classifier(
     depth: int = 4,
     seed: int = 7,
 ) -> UrlClassifier:
-    """Fit the classifier to at most ``max_rows_per_label`` labelled URLs of each kind.
+    """Fit the trees to at most ``max_rows_per_label`` labelled URLs of each kind.
 
     The rows are those with the smallest hash of their URL.  The bad rate of a host suffix is
-    smoothed towards the overall rate and taken from the same rows.
+    smoothed towards the overall rate and taken from all labelled URLs.  For a training URL, those of
+    its own fold are left out, so that the rate does not give its label away.  (Without its own label
+    alone, the rate would be a little lower for the bad URLs of a suffix than for the good ones.)
     """
-    rows = labelled.select(F.col(url_col).alias("_url"), F.col(label_col).cast("double").alias("label"))
+    rows = labelled.select(
+        F.col(url_col).alias("_url"),
+        F.col(label_col).cast("double").alias("label"),
+        F.pmod(F.xxhash64(F.col(url_col), F.lit(seed + 1)), F.lit(FOLDS)).alias("fold"),
+    ).filter(F.col("label").isNotNull())
+    counts = (
+        rows.groupBy(host_suffix(host(F.col("_url"))).alias("suffix"), "fold")
+        .agg(F.sum("label").alias("bad"), F.count("label").alias("n"))
+        .checkpoint()
+    )
+    n_bad, n = counts.agg(F.sum("bad"), F.sum("n")).first()
+    if not n_bad or n_bad == n:
+        return UrlClassifier(None, None, 0.0)
+    prior = n_bad / n
+    rate = lambda bad, n: ((bad + prior) / (n + 1)).alias("suffix_bad_rate")
+    rates = counts.groupBy("suffix").agg(rate(F.sum("bad"), F.sum("n")))
+    others = lambda name: F.sum(name).over(Window.partitionBy("suffix")) - F.col(name)
+    rates_of_others = counts.select("suffix", "fold", rate(others("bad"), others("n")))
     order = F.xxhash64("_url", F.lit(seed))
     sample = None
     for label in (0.0, 1.0):
         part = rows.filter(F.col("label") == label).orderBy(order).limit(max_rows_per_label)
         sample = part if sample is None else sample.unionAll(part)
     parts = _with_parts(sample).checkpoint()
-    counts = {r["label"]: r["count"] for r in parts.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return UrlClassifier(None, None, 0.0)
-    prior = counts[1.0] / sum(counts.values())
-    rates = parts.groupBy(host_suffix(F.col("host")).alias("suffix")).agg(
-        ((F.sum("label") + prior) / (F.count("label") + 1)).alias("suffix_bad_rate")
-    )
-    rates = rates.checkpoint()
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    training = assembler.transform(_with_features(parts, rates, prior)).select("features", "label")
+    training = _with_features(parts, rates_of_others, prior, on=("suffix", "fold"))
+    training = assembler.transform(training).select("features", "label")
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, maxBins=32).fit(training)
     return UrlClassifier(PipelineModel([assembler, model]), rates, prior)
 
