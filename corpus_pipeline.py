@@ -22,14 +22,15 @@ SAMPLES = 1
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set ``lang`` to the language found in the text; documents without any letter go.
 
-    The model learns from the documents' own labels.
+    The model learns from the documents' own labels.  Where no label can be learned from, documents
+    keep the ``lang`` they have.
     """
     work_dir(spark)
     limit_batches(spark)
-    found = language.predicted_language(F.col("text"), language_model(docs))
-    return (
-        docs.select("doc_id", "text", found["lang_pred"].alias("lang"), "source", "n_chars")
-        .filter(F.col("lang") != language.UNKNOWN)
+    model = language_model(docs)
+    found = language.predicted_language(F.col("text"), model)["lang_pred"] if model.languages else F.col("lang")
+    return docs.filter(language.has_letter(F.col("text"))).select(
+        "doc_id", "text", found.alias("lang"), "source", "n_chars"
     )
 
 

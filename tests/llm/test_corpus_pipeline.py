@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from kestrel.llm.jobs import is_held_out
 
 
 def test_stages_apply_their_decisions(spark, odd_documents, tmp_path):
@@ -31,6 +32,16 @@ def test_stages_apply_their_decisions(spark, odd_documents, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
 
 
+def test_corpus_without_usable_labels_is_kept(spark, odd_documents, tmp_path):
+    with_letter = {r["doc_id"] for r in odd_documents.collect() if any(c.isalpha() for c in r["text"] or "")}
+    unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    held_out = odd_documents.withColumn("lang", F.when(is_held_out(F.col("doc_id")), F.lit("en")))
+    for docs in (unlabelled, held_out):
+        stored = {r["doc_id"]: r["lang"] for r in docs.collect()}
+        kept = corpus_pipeline.identify_languages(spark, docs, str(tmp_path)).collect()
+        assert {r["doc_id"]: r["lang"] for r in kept} == {i: stored[i] for i in with_letter}
+
+
 def test_empty_corpus(spark, odd_documents, tmp_path):
     odd_documents.filter("false").write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
