@@ -16,7 +16,6 @@ from kestrel.llm.jobs import language_model
 from kestrel.session import fresh_dir, table, work_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-SAMPLES = 1
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,10 +53,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of a sampled segmentation of every document, with its log-probability."""
+    """Token ids of a sampled segmentation of every document, with its log-probability.
+
+    The copies of a document get distinct segmentations; if it has fewer, they take turns.
+    """
     limit_batches(spark)
-    cut = pieces.sampled_segmentations(F.col("text"), F.col("doc_id"), SAMPLES, pieces.load_vocabulary())
-    return docs.select("doc_id", "lang", "source", F.inline(cut)).withColumnRenamed("pieces", "token_ids")
+    distinct = docs.groupBy(*COLUMNS).agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    found = pieces.sampled_segmentations(F.col("text"), F.col("doc_id"), F.col("copies"), pieces.load_vocabulary())
+    cuts = distinct.select("doc_id", "lang", "source", "copies", found.alias("found"))
+    each = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda i: F.get("found", i % F.size("found")))
+    return cuts.select("doc_id", "lang", "source", F.inline(each)).withColumnRenamed("pieces", "token_ids")
 
 
 STAGES = [

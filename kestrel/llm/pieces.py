@@ -394,16 +394,21 @@ def _flat(pieces: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     return ids
 
 
-def sampled_segmentations(text: Column, key: Column, k: int, vocabulary: Vocabulary) -> Column:
-    """``k`` distinct sampled segmentations of a text column, seeded by ``key``."""
+def sampled_segmentations(text: Column, key: Column, k: int | Column, vocabulary: Vocabulary) -> Column:
+    """``k`` distinct sampled segmentations of a text column, seeded by ``key``; ``k`` may differ by row."""
 
     @F.arrow_udf(SAMPLE_TYPE)
-    def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        keys = seeds.to_numpy(zero_copy_only=False).view(_U)
+    def sample(texts: pa.Array, seeds: pa.Array, sizes: pa.Array) -> pa.Array:
+        keys, sizes = seeds.to_numpy(zero_copy_only=False).view(_U), sizes.to_numpy(zero_copy_only=False)
         counts, log_probs, inclusions, ids = [], [], [], []
         for start, stop in _slices(texts):
             part = [t or "" for t in texts.slice(start, stop - start).to_pylist()]
-            for samples in sample_texts(part, keys[start:stop], k, vocabulary):
+            found = [[] for _ in part]
+            for size in np.unique(sizes[start:stop]).tolist():
+                rows = np.flatnonzero(sizes[start:stop] == size)
+                for i, samples in zip(rows, sample_texts([part[i] for i in rows], keys[start + rows], size, vocabulary)):
+                    found[i] = samples
+            for samples in found:
                 counts.append(len(samples))
                 for log_prob, inclusion, pieces in samples:
                     log_probs.append(log_prob)
@@ -417,7 +422,7 @@ def sampled_segmentations(text: Column, key: Column, k: int, vocabulary: Vocabul
         )
         return pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), rows)
 
-    return sample(text, F.xxhash64(key))
+    return sample(text, F.xxhash64(key), (F.lit(k) if isinstance(k, int) else k).cast("int"))
 
 
 def _slices(texts: pa.Array) -> list[tuple[int, int]]:

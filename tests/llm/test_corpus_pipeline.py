@@ -42,6 +42,18 @@ def test_corpus_without_usable_labels_is_kept(spark, odd_documents, tmp_path):
         assert {r["doc_id"]: r["lang"] for r in kept} == {i: stored[i] for i in with_letter}
 
 
+def test_copies_get_distinct_segmentations(spark, odd_documents, tmp_path):
+    copied = odd_documents.unionAll(odd_documents.filter("doc_id % 2 = 0"))
+    found = {}
+    for r in corpus_pipeline.encode_documents(spark, copied, str(tmp_path)).collect():
+        found.setdefault(r["doc_id"], []).append(tuple(r["token_ids"]))
+    for r in odd_documents.collect():
+        cuts = found[r["doc_id"]]
+        assert len(cuts) == (2 if r["doc_id"] % 2 == 0 else 1)
+        # Blanks and signs outside the vocabulary can be cut in one way only.
+        assert len(set(cuts)) == len(cuts) or not any(c.isalpha() for c in r["text"] or "")
+
+
 def test_empty_corpus(spark, odd_documents, tmp_path):
     odd_documents.filter("false").write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
