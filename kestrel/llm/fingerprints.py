@@ -7,8 +7,9 @@ passages keep equal anchors wherever they stand.  The fingerprint lists the anch
 eight hexadecimal digits each.  Two fingerprints are compared by the share of distinct anchors they
 have in common.
 
-Nulls and edge cases: null text is the empty text, whose fingerprint is empty.  A text shorter than
-one run has a single anchor made of all its words.  Two empty fingerprints are alike (1), an empty
+Nulls and edge cases: null text is the empty text, whose fingerprint is empty.  A text in
+which no run is kept, as happens below eight words, has a single anchor made of all its words, so
+only texts without words have an empty fingerprint.  Two empty fingerprints are alike (1), an empty
 and a non-empty one are not (0).  Equal texts have equal fingerprints.  Only the id and text columns
 are read; repeated rows are kept.
 """
@@ -25,7 +26,10 @@ ANCHOR_DIGITS = 8
 
 
 def anchors(text: Column, k: int = K) -> Column:
-    """The closed syncmers of ``text`` in order, each as a 32-bit hash of its ``k`` words."""
+    """The closed syncmers of ``text`` in order, each as a 32-bit hash of its ``k`` words.
+
+    Without any, the hash of all words stands for the text.
+    """
 
     def chosen(hashes: Column) -> Column:
         def syncmer(first: Column, i: Column) -> Column:
@@ -34,9 +38,8 @@ def anchors(text: Column, k: int = K) -> Column:
             return F.when(run[-1].isNotNull() & at_edge, F.xxhash64(*run))
 
         whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(hashes))).otherwise(F.array().cast("array<bigint>"))
-        return F.when(F.size(hashes) < k, whole).otherwise(
-            F.filter(F.transform(hashes, syncmer), lambda a: a.isNotNull())
-        )
+        kept = F.filter(F.transform(hashes, syncmer), lambda a: a.isNotNull())
+        return bind(kept, lambda runs: F.when(F.size(runs) > 0, runs).otherwise(whole))
 
     found = bind(F.transform(words(text), lambda w: F.xxhash64(w)), chosen)
     return F.transform(found, lambda a: a.bitwiseAND(F.lit((1 << 4 * ANCHOR_DIGITS) - 1)))

@@ -19,7 +19,16 @@ def test_anchors_are_closed_syncmers(odd_documents):
     for h, found in rows:
         runs = [h[i : i + k] for i in range(len(h) - k + 1)]
         closed = [r for r in runs if min(r) in (r[0], r[-1])]
-        assert len(found) == (len(closed) if runs else bool(h))
+        assert len(found) == (len(closed) or bool(h))
+
+
+def test_short_texts_differ(spark):
+    texts = [" ".join(f"w{n}x{i}x{j}" for j in range(n)) for n in range(1, 10) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(["", *texts])), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in fingerprints.edited_fingerprints(docs).collect()}
+    assert [i for i, r in got.items() if not r["fingerprint"]] == [0]
+    assert len({r["fingerprint"] for r in got.values()}) == len(got)
+    assert got[0]["near_next"] == got[len(texts)]["near_next"] == 0
 
 
 def test_edited_texts_and_likeness(odd_documents, odd_texts):
