@@ -2,13 +2,14 @@
 
 Within a document the rules count words, symbols, repeated lines and words in repeated five-word
 runs.  Across documents, lines are normalized and hashed, and the documents of one host (source)
-that hold a line are counted.  A line found in more than ``max_line_share`` of the host's documents,
-and in at least ``min_line_docs``, is boilerplate and is removed.  A document that loses more than
+that hold a line are counted.  A line found in more than ``max_line_share`` of the host's differing
+texts, and in at least ``min_line_docs``, is boilerplate and is removed.  A document that loses more than
 ``max_lost`` of its words this way is depleted and rejected.
 
 Nulls and edge cases: null text is empty (no words, so it fails the length rule); a null host is a
-host of its own; a line repeated within one document, or in rows with the same text, counts once, so
-exact copies do not turn a text into boilerplate; an empty table gives an empty result.  Only the
+host of its own; a line repeated within one document counts once, and so do rows with the same text,
+both among those with a line and among all of the host, so exact copies neither turn a text into
+boilerplate nor hide it; an empty table gives an empty result.  Only the
 three named columns are read.
 """
 
@@ -89,11 +90,17 @@ def boilerplate_lines(
 ) -> DataFrame:
     """(host, line_keys): the lines that too many documents of a host share.
 
-    A line in more than the share ``s`` of documents can occur at most ``1/s`` times as often as an
-    average document has lines, so the array of a host stays small however many documents it has.
+    Rows with the same text count as one document.  A line in more than the share ``s`` of documents
+    can occur at most ``1/s`` times as often as an average document has lines, so the array of a host
+    stays small however many documents it has.
     """
     texts = docs.select(F.col(host_col).alias("host"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
-    sizes = texts.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs")).withColumnRenamed("host", "sized_host")
+    sizes = (
+        texts.select(F.col("host").alias("sized_host"), F.xxhash64("body").alias("text_key"))
+        .distinct()
+        .groupBy("sized_host")
+        .agg(F.count(F.lit(1)).alias("host_docs"))
+    )
     keys = F.array_distinct(F.transform(_lines(F.col("body")), lambda l: l["key"]))
     shared = (
         texts.select("host", F.xxhash64("body").alias("text_key"), F.explode(keys).alias("key"))

@@ -58,5 +58,19 @@ def test_shared_lines_deplete_documents(spark):
     assert {r["text"] for r in cleaned.filter("doc_id < 3").collect()} == {"a", "b", "c"}
 
 
+def test_copies_do_not_hide_shared_lines(spark):
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    footer = "\nAll rights reserved by the owners of this site and by those who wrote for it"
+    docs = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.lit("host").alias("source"),
+        F.when(F.col("id") < 25, F.concat(letters, F.lit(footer)))
+        .when(F.col("id") < 1000, F.concat(letters, F.lit(" is told in ten words that no other text here has")))
+        .otherwise(F.lit("one text that is stored two thousand times on this host")).alias("text"),
+    )
+    # 25 of 1001 differing texts are more than 2%, though 25 of 3000 rows are not.
+    judged = quality.judge_documents(docs)
+    assert {r["doc_id"] for r in judged.filter("not kept").collect()} == set(range(25))
+
+
 def test_empty_table(odd_documents):
     assert quality.judge_documents(odd_documents.filter("false")).isEmpty()
