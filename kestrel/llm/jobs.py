@@ -1,7 +1,7 @@
-"""Jobs over the stored tables ``documents``, ``pages`` and ``conversations``.
+"""Jobs over the stored tables ``documents``, ``pages`` and ``embeddings``.
 
-Each is a function of (spark, folder of tables) that reads whole tables and returns one row per
-document, page or conversation.
+Each is a function of (spark, folder of tables) that reads whole tables and returns rows for every
+document, page or vector.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import fingerprints, language, mixing, near_duplicates, pieces, pii, quality, repeats, urls
+from kestrel.llm import (
+    archives, fingerprints, language, mixing, near_duplicates, pieces, pii, quality, repeats, urls, whitening,
+)
 from kestrel.llm.expressions import hex_digest, limit_batches
 from kestrel.session import fresh_dir, table, work_dir
 
@@ -119,3 +121,34 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when strings of 100 bytes that occurred earlier are removed."""
     left = repeats.without_repeats(table(spark, data_dir, "documents"), fresh_dir(spark, "repeats"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives, read these back and list what they hold for every page."""
+    folder = path or fresh_dir(spark, "archives")
+    archives.write_archives(table(spark, data_dir, "pages"), folder)
+    held = archives.record_sizes(archives.read_archives(spark, folder), fresh_dir(spark, "archive-records"))
+    key = lambda c: archives.record_key(F.col(c)).cast("long")
+    return held.select(
+        key("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        key("refers_to").alias("refers_to"), "url", "problem",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Every embedding on the leading principal components of all, each scaled to unit variance."""
+    x = whitening.fixed_point(F.col("embedding"), steps=64, offset=1_000_000)
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", x.alias("x"))
+    model = whitening.fit_whitening(vectors, components=components)
+    error = whitening.identity_error(vectors, model)
+    explained = F.array(*[F.lit(float(e / model.total_variance)) for e in model.eigenvalues]).cast("array<double>")
+    values = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("i")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
