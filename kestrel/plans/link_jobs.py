@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import graph as G
+from kestrel.operators import regions
 from kestrel.session import fresh_dir, kept
 from kestrel.sources.links import read_adjacency, read_link_lines, write_graph, write_ranks
 
@@ -70,3 +71,8 @@ def write_adjacency_and_ranks(spark: SparkSession, data_dir: str, path: str) ->
     """Write the adjacency lists and the side rank file (rank 1 per source) from one edge scan."""
     edges = _edges(spark, data_dir)
     write_graph(G.link_adjacency(edges), G.link_initial_ranks(edges), path)
+
+
+def link_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region of every node: in the core, leading into it, reached from it, or other."""
+    return regions.link_regions(_edges(spark, data_dir))
