@@ -38,16 +38,19 @@ def pair_chemistry(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("p", "q").agg((F.lit(START) + F.sum("step")).alias("chemistry"))
 
 
-def chemistry_history(pairs: DataFrame, matches: DataFrame) -> DataFrame:
-    """Chemistry of each pair right after each match it shared, in (kickoff, match_id) order."""
+def running_chemistry(steps: DataFrame) -> DataFrame:
+    """``steps`` (with kickoff) plus each pair's chemistry after the match, in (kickoff, match_id) order."""
     w = (
         Window.partitionBy("p", "q").orderBy("kickoff", "match_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        pairs.join(matches.select("match_id", "kickoff"), "match_id", "left")
-        .select("p", "q", "match_id", "teammate", (F.lit(START) + F.sum("step").over(w)).alias("chemistry"))
-    )
+    return steps.withColumn("chemistry", F.lit(START) + F.sum("step").over(w))
+
+
+def chemistry_history(pairs: DataFrame, matches: DataFrame) -> DataFrame:
+    """Chemistry of each pair right after each match it shared."""
+    steps = pairs.join(matches.select("match_id", "kickoff"), "match_id", "left")
+    return running_chemistry(steps).select("p", "q", "match_id", "teammate", "chemistry")
 
 
 def _chances(side_strength: DataFrame, matches: DataFrame, played: DataFrame) -> DataFrame:

@@ -66,6 +66,13 @@ def career_folds(df: DataFrame, folds: dict[str, tuple[str, float, bool]]) -> Da
     return df
 
 
+def carried_ratings(facts: DataFrame) -> DataFrame:
+    """``facts`` (with kickoff) rated from match to match: each rating starts from the one before."""
+    return career_folds(facts, {"rating": ("performance", PRIOR, False)}).withColumn(
+        "delta", F.col("rating") - F.coalesce(F.lag("rating").over(_career()), F.lit(PRIOR))
+    )
+
+
 def player_match_facts(
     events: DataFrame, appearances: DataFrame, matches: DataFrame, rules: str = LITERAL
 ) -> DataFrame:
@@ -87,12 +94,7 @@ def player_match_facts(
             "delta", F.col("rating") - PRIOR
         )
     else:
-        kicks = matches.select("match_id", "kickoff")
-        rated = (
-            career_folds(m.join(kicks, "match_id", "left"), {"rating": ("performance", PRIOR, False)})
-            .withColumn("delta", F.col("rating") - F.coalesce(F.lag("rating").over(_career()), F.lit(PRIOR)))
-            .drop("kickoff")
-        )
+        rated = carried_ratings(m.join(matches.select("match_id", "kickoff"), "match_id", "left")).drop("kickoff")
     return rated.select(*FACT_COLUMNS, "own_goals_tagged", "goals")
 
 

@@ -44,13 +44,13 @@ def publish(
     json_tables: tuple[str, ...] = (),
     count_rows: bool = True,
     bucketed: dict[str, DataFrame] | None = None,
-    changed: list[int] | None = None,
+    changed: dict[str, list[int]] | None = None,
 ) -> tuple[int, dict[str, int | None]]:
     """Write ``tables`` as one new version (or as ``version``) and commit it.
 
     Returns the version and the row count of every written table, counted from
     the written files (None when ``count_rows`` is off).  ``bucketed`` tables have a column
-    ``bucket`` and hold all rows of the ``changed`` buckets; other buckets stay as they were.
+    ``bucket`` and hold all rows of their ``changed`` buckets; other buckets stay as they were.
     """
     if version is None:
         version = (latest_version(spark, root) or 0) + 1
@@ -70,7 +70,7 @@ def publish(
         # An empty file keeps the columns known while no bucket has rows.
         spark.createDataFrame([], df.drop("bucket").schema).write.parquet(f"{path}/columns")
         entries.append((version, f"{name}/columns", None, folder))
-        entries += [(version, f"{name}/bucket={b}", None, folder if b in present else None) for b in changed or []]
+        entries += [(version, f"{name}/bucket={b}", None, folder if b in present else None) for b in (changed or {}).get(name, [])]
     entry = spark.createDataFrame(
         entries,
         "version int, table_name string, rows bigint, folder string",

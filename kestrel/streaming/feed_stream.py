@@ -4,19 +4,23 @@ The feed has no end-of-match marker and its state is keyed three ways (match,
 player, pair), so instead of one stateful operator the job keeps its state as
 tables and uses ``foreachBatch``:
 
-1. Each micro-batch's decodable lines are stored under their batch id, partitioned
-   by a match bucket; undecodable lines are set aside with their offsets.  Both
-   writes replace only this batch's partitions, so a retried batch rewrites the
-   same files instead of adding copies.
+1. Each micro-batch's decodable lines are stored by match bucket and batch id;
+   undecodable lines are set aside with their offsets.  Both writes replace only this
+   batch's partitions, so a retried batch rewrites the same files instead of adding copies.
 2. The matches the batch touches are recomputed from every stored line of those
-   matches (read through bucket pruning), with the same batch operators as the
-   table jobs.  Events that arrived before their match record are stored and count
-   as soon as the record arrives; late events and re-sent lines simply revise the
-   match.
-3. Facts, per-match pair steps, match rows and reports are kept in match buckets, and
-   only the buckets that the batch touches are written again.  Profiles and chemistry are
-   refolded from those tables, and everything is published as version ``batch_id + 1``.
-   A version is visible only once its manifest row is written, after all tables.
+   matches, with the same batch operators as the table jobs.  Events that arrived before
+   their match record are stored and count as soon as the record arrives; late events and
+   re-sent lines simply revise the match.
+3. Careers are kept in player buckets.  Only the buckets of players in touched matches are
+   read, rated again and written.  Where ratings carry over from match to match, a late match
+   changes the later matches of its players too; these are found by comparing the new ratings
+   with the stored ones.
+4. Pairs are kept in the bucket of their lower player.  Only pairs of matches whose ratings
+   changed get new steps, and only their buckets are summed up again.
+
+So the work of a batch depends on the matches it touches and on the careers of their players.
+Everything is published as version ``batch_id + 1``, which is visible only once its manifest row
+is written, after all tables.
 
 Source progress is tracked by the query's checkpoint, so after a stop the job
 resumes at the first uncommitted batch and every line counts exactly once.
@@ -25,20 +29,27 @@ resumes at the first uncommitted batch and every line counts exactly once.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators import chemistry as C
 from kestrel.operators import ratings as R
 from kestrel.operators.metrics import LITERAL
 from kestrel.plans.feed_jobs import League
+from kestrel.session import work_dir
 from kestrel.sources import dimensions as D
 from kestrel.sources import feed as FD
 from kestrel.sources import snapshot as SN
 
 DEFAULT_BUCKETS = 64
-MATCH_TABLES = ("matches", "facts", "steps", "reports")
+# Tables by the key whose bucket holds their rows; a pair (p, q) lies in the bucket of p.
+BUCKET_KEYS = {
+    "matches": "match_id", "reports": "match_id", "facts": "match_id",
+    "careers": "player_id", "profiles": "player_id", "history": "p", "chemistry": "p",
+}
+LINE_BITS = 32  # lines of one batch that can be told apart
 
 
 def decoded_items(lines: DataFrame) -> DataFrame:
@@ -58,12 +69,20 @@ def decoded_items(lines: DataFrame) -> DataFrame:
 def numbered_lines(batch: DataFrame, batch_id: int) -> DataFrame:
     """Lines with a ``feed_offset``; where the source gives none, it grows within and across batches.
 
-    The number depends on the batch and the line's place in it, so a retried batch numbers alike.
+    The number is the batch's and, in its lower half, the line's place in the batch, so a retried batch
+    numbers alike.  There is room for two billion batches of four billion lines.
     """
     if "feed_offset" in batch.columns:
         return batch
-    place = F.monotonically_increasing_id()
-    return batch.select((F.lit(batch_id) * F.lit(1 << 43) + place).alias("feed_offset"), "arrived_at", "value")
+    row = F.monotonically_increasing_id()  # the partition, then the place in it
+    placed = batch.select(F.spark_partition_id().alias("part"), row.bitwiseAND((1 << 33) - 1).alias("row"), "*")
+    sizes = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
+    starts = [0]
+    for part in range(max(sizes, default=0)):
+        starts.append(starts[-1] + sizes.get(part, 0))
+    start = F.get(F.array(*[F.lit(n).cast("long") for n in starts]), F.col("part"))
+    offset = F.lit(batch_id << LINE_BITS).cast("long") + start + F.col("row")
+    return placed.select(offset.alias("feed_offset"), "arrived_at", "value")
 
 
 class FeedStreamJob:
@@ -76,12 +95,14 @@ class FeedStreamJob:
         players_raw: DataFrame,
         teams_raw: DataFrame,
         buckets: int = DEFAULT_BUCKETS,
+        rules: str = LITERAL,
     ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.players_raw = players_raw
         self.teams_raw = teams_raw
         self.buckets = buckets
+        self.rules = rules
 
     @property
     def raw_dir(self) -> str:
@@ -95,39 +116,41 @@ class FeedStreamJob:
     def published_dir(self) -> str:
         return f"{self.state_dir}/published"
 
+    def _bucket(self, key: str) -> Column:
+        return F.pmod(F.col(key), F.lit(self.buckets)).cast("int")
+
+    def _buckets_of(self, *keys: DataFrame) -> list[int]:
+        """Buckets of the first column of each frame; at most as many as there are buckets."""
+        found = set()
+        for df in keys:
+            found |= {r[0] for r in df.select(self._bucket(df.columns[0])).distinct().collect()}
+        return sorted(found - {None})
+
     # -- step 1 -----------------------------------------------------------------
     def store_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        items = decoded_items(batch).withColumn(
-            "bucket", F.pmod(F.col("match_id"), F.lit(self.buckets)).cast("int")
-        ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            items.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "bucket")
-            .parquet(self.raw_dir)
-        )
-        (
-            FD.feed_rejects(batch)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.rejects_dir)
-        )
-        return self.spark.read.parquet(self.raw_dir).filter(F.col("batch_id") == batch_id)
+        """Store the batch's decodable lines and set the others aside; returns the matches it touches."""
+        items = decoded_items(batch).select(
+            "*", self._bucket("match_id").alias("bucket"), F.lit(batch_id).cast("long").alias("batch_id")
+        ).persist()
+        try:
+            for rows, path, keys in (
+                (items, self.raw_dir, ["bucket", "batch_id"]),
+                (FD.feed_rejects(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), self.rejects_dir, ["batch_id"]),
+            ):
+                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+            return items.filter("match_id IS NOT NULL").select("match_id").distinct().checkpoint()
+        finally:
+            items.unpersist()
 
     # -- step 2 -----------------------------------------------------------------
-    def touched_lines(self, stored: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
-        """Matches of the batch, every stored line of theirs, and their buckets."""
-        touched = stored.filter(F.col("match_id").isNotNull()).select("match_id").distinct()
-        buckets = [r[0] for r in stored.select("bucket").distinct().collect() if r[0] is not None]
-        lines = (
-            self.spark.read.parquet(self.raw_dir)
-            .filter(F.col("bucket").isin(buckets))
-            .join(touched, "match_id", "left_semi")
-            .select("feed_offset", "arrived_at", "value")
-        )
-        return touched, lines, buckets
+    def touched_lines(self, touched: DataFrame, buckets: list[int]) -> DataFrame:
+        """Every stored line of the touched matches; only their buckets are listed and read."""
+        folders = [f"{self.raw_dir}/bucket={b}" for b in buckets]
+        schema = T.StructType([*FD.FEED_SCHEMA.fields, T.StructField("match_id", T.LongType())])
+        if not folders:
+            return self.spark.createDataFrame([], FD.FEED_SCHEMA)
+        stored = self.spark.read.schema(schema).option("basePath", self.raw_dir).parquet(*folders)
+        return stored.join(touched, "match_id", "left_semi").select("feed_offset", "arrived_at", "value")
 
     def _has_previous(self, batch_id: int) -> bool:
         try:
@@ -136,54 +159,79 @@ class FeedStreamJob:
             return False
         return not manifest.filter(F.col("version") <= batch_id).isEmpty()
 
-    # -- step 3 -----------------------------------------------------------------
-    def refresh(self, touched: DataFrame, lines: DataFrame, buckets: list[int], batch_id: int) -> dict[str, DataFrame]:
-        """New contents of the touched buckets, and chemistry and profiles over all buckets."""
-        league = League(lines, self.players_raw, self.teams_raw)
-        state = {"matches": league.matches, "facts": league.facts(LITERAL), "reports": league.reports()}
-        state["steps"] = C.player_pairs(state["facts"], LITERAL)
-        untouched = [b for b in range(self.buckets) if b not in buckets]
-        whole = {}
+    # -- steps 3 and 4 ------------------------------------------------------------
+    def refresh(self, touched: DataFrame, batch_id: int) -> tuple[dict[str, DataFrame], dict[str, list[int]]]:
+        """New contents of all changed buckets, and which these are, per table."""
         has_previous = self._has_previous(batch_id)
-        for name in MATCH_TABLES:
-            rows = state[name]
-            if has_previous:
-                old = SN.read_buckets(self.spark, self.published_dir, name, batch_id, buckets)
-                rows = old.join(touched, "match_id", "left_anti").unionByName(rows.select(*old.columns))
-            if name in ("facts", "steps"):
-                rows = rows.persist()
-            whole[name] = rows
-            if has_previous and name != "reports":
-                whole[name] = rows.unionByName(
-                    SN.read_buckets(self.spark, self.published_dir, name, batch_id, untouched)
-                )
-            state[name] = rows
-        state["chemistry"] = C.pair_chemistry(whole["steps"])
-        players = D.players_clean(self.players_raw)
-        state["profiles"] = R.player_profiles(players, whole["facts"], whole["matches"], LITERAL)
-        return state
-
-    def publish(self, state: dict[str, DataFrame], buckets: list[int], batch_id: int) -> None:
-        bucket = F.pmod(F.col("match_id"), F.lit(self.buckets)).cast("int")
+        every = list(range(self.buckets))
+
+        def stored(name: str, buckets: list[int], like: DataFrame) -> DataFrame:
+            if not has_previous:
+                return like.limit(0)
+            return SN.read_buckets(self.spark, self.published_dir, name, batch_id, buckets).select(*like.columns)
+
+        matches_in = self._buckets_of(touched)
+        league = League(self.touched_lines(touched, matches_in), self.players_raw, self.teams_raw)
+        state, changed = {}, {}
+        for name, rows in (("matches", league.matches), ("reports", league.reports())):
+            kept = stored(name, matches_in, rows).join(touched, "match_id", "left_anti")
+            state[name], changed[name] = kept.unionByName(rows), matches_in
+
+        # Careers of the players who are or were in a touched match.
+        fresh = league.facts(self.rules).join(league.matches.select("match_id", "kickoff"), "match_id")
+        before = stored("facts", matches_in, fresh.drop("kickoff")).join(touched, "match_id", "left_semi")
+        players_in = self._buckets_of(fresh.select("player_id"), before.select("player_id")) if has_previous else every
+        old = stored("careers", players_in, fresh)
+        careers = old.join(touched, "match_id", "left_anti").unionByName(fresh)
+        if self.rules != LITERAL:
+            careers = R.carried_ratings(careers)
+        careers = careers.select(*fresh.columns).checkpoint()
+        kickoffs = careers.select("match_id", "kickoff").distinct()
+        here = D.players_clean(self.players_raw).filter(self._bucket("player_id").isin(players_in))
+        state["careers"] = careers
+        state["profiles"] = R.player_profiles(here, careers.drop("kickoff"), kickoffs, self.rules)
+        changed |= dict.fromkeys(("careers", "profiles"), players_in)
+
+        # Matches in which a rating changed, and what their players did in them.
+        key = ["match_id", "player_id", "rating", "delta"]
+        moved = careers.select(*key).join(old.select(*key), key, "left_anti").select("match_id")
+        revised = moved.union(touched).distinct().checkpoint()
+        revised_in = self._buckets_of(revised)
+        new_facts = careers.drop("kickoff").join(revised, "match_id", "left_semi")
+        facts = (
+            stored("facts", revised_in, new_facts)
+            .join(touched, "match_id", "left_anti")
+            .join(new_facts.select("match_id", "player_id"), ["match_id", "player_id"], "left_anti")
+            .unionByName(new_facts)
+            .checkpoint()
+        )
+        state["facts"], changed["facts"] = facts, revised_in
+
+        # Pairs of those matches; a pair's chemistry is summed up again from its steps.
+        played = facts.join(revised, "match_id", "left_semi")
+        steps = C.player_pairs(played, self.rules).join(
+            stored("matches", revised_in, league.matches).join(touched, "match_id", "left_anti").unionByName(league.matches)
+            .select("match_id", "kickoff"), "match_id",
+        )
+        pairs_in = self._buckets_of(played.select("player_id"), before.select("player_id")) if has_previous else every
+        steps = stored("history", pairs_in, steps).join(revised, "match_id", "left_anti").unionByName(steps)
+        state["history"] = C.running_chemistry(steps).checkpoint()
+        state["chemistry"] = C.pair_chemistry(state["history"])
+        changed |= dict.fromkeys(("history", "chemistry"), pairs_in)
+        return state, changed if has_previous else dict.fromkeys(changed, every)
+
+    def publish(self, state: dict[str, DataFrame], changed: dict[str, list[int]], batch_id: int) -> None:
+        bucketed = {name: df.withColumn("bucket", self._bucket(BUCKET_KEYS[name])) for name, df in state.items()}
         SN.publish(
-            self.spark, self.published_dir, {name: state[name] for name in ("chemistry", "profiles")},
-            version=batch_id + 1, count_rows=False,
-            bucketed={name: state[name].withColumn("bucket", bucket) for name in MATCH_TABLES}, changed=buckets,
+            self.spark, self.published_dir, {}, version=batch_id + 1, count_rows=False, bucketed=bucketed, changed=changed
         )
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        work_dir(self.spark)
         batch = numbered_lines(batch, batch_id).persist()
         try:
-            if batch.isEmpty():
-                return
-            stored = self.store_lines(batch, batch_id)
-            touched, lines, buckets = self.touched_lines(stored)
-            state = self.refresh(touched, lines, buckets, batch_id)
-            try:
-                self.publish(state, buckets, batch_id)
-            finally:
-                for df in state.values():
-                    df.unpersist()
+            if not batch.isEmpty():
+                self.publish(*self.refresh(self.store_lines(batch, batch_id), batch_id), batch_id)
         finally:
             batch.unpersist()
 
@@ -200,8 +248,7 @@ class FeedStreamJob:
 
     def latest(self, table: str) -> DataFrame:
         """The latest published version of one state table."""
-        read = SN.read_buckets if table in MATCH_TABLES else SN.read_table
-        return read(self.spark, self.published_dir, table)
+        return SN.read_buckets(self.spark, self.published_dir, table)
 
     def decoded(self) -> DataFrame:
         """Every distinct decoded item with the lowest offset carrying it."""

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from kestrel.operators import chemistry as C
-from kestrel.operators.metrics import LITERAL
+from kestrel.operators.metrics import CORRECTED, LITERAL
 from kestrel.operators.ratings import FACT_COLUMNS
-from kestrel.streaming.feed_stream import FeedStreamJob, feed_stream
+from kestrel.streaming.feed_stream import FeedStreamJob, feed_stream, numbered_lines
 from tests.football_fixture import feed_values, league, lines_frame, players_frame, teams_frame
 
 
@@ -73,3 +73,66 @@ def test_untouched_buckets_keep_their_files(spark, scratch):
     after = {f for f in job.latest("facts").inputFiles() if "bucket=" in f}
     assert before and before < after
     assert {r[0] for r in job.latest("facts").select("match_id").distinct().collect()} == {500, 501}
+
+
+def season(renamed=None):
+    """Three made-up matches a week apart; ``renamed`` gives the second one's players other ids."""
+    values = {}
+    for i, day in enumerate(("06", "13", "20")):
+        values[500 + i] = feed_values(500 + i, 1000 * (i + 1), date=f"2024-01-{day} 15:00:00")
+    for old, new in (renamed or {}).items():
+        values[501] = [
+            v.replace(f'"playerId": {old},', f'"playerId": {new},').replace(f'"playerIn": {old},', f'"playerIn": {new},')
+            .replace(f'"playerOut": {old},', f'"playerOut": {new},')
+            for v in values[501]
+        ]
+    return values
+
+
+def test_late_match_revises_later_steps(spark, scratch):
+    """Under carried-over ratings the history is the same for any batches, the first match arriving last."""
+    values = season()
+    frame = lines_frame(spark, [v for m in (501, 502, 500) for v in values[m]]).persist()
+    n = len(values[500])
+    expected = league(spark, [v for m in values.values() for v in m])
+    pairs = expected.pairs(CORRECTED)
+    history = _rows(C.chemistry_history(pairs, expected.matches), ["p", "q", "match_id", "chemistry"])
+    for name, bounds in (("late", [0, n, 2 * n, 3 * n]), ("mixed", [0, 2 * n + 5, 3 * n])):
+        job = FeedStreamJob(spark, f"{scratch}/{name}", players_frame(spark), teams_frame(spark), 4, CORRECTED)
+        for i, (start, end) in enumerate(zip(bounds, bounds[1:])):
+            job.process_batch(frame.filter(frame.feed_offset.between(start, end - 1)), i)
+        assert _rows(job.latest("history"), ["p", "q", "match_id", "chemistry"]) == history
+        assert _rows(job.latest("chemistry"), ["p", "q", "chemistry"]) == _rows(C.pair_chemistry(pairs), ["p", "q", "chemistry"])
+        assert _rows(job.latest("facts"), FACT_COLUMNS) == _rows(expected.facts(CORRECTED), FACT_COLUMNS)
+        cols = ["player_id", "goals", "passacc", "rating", "no_matches"]
+        assert _rows(job.latest("profiles"), cols) == _rows(expected.profiles(CORRECTED), cols)
+
+
+def test_a_match_rewrites_only_its_players_buckets(spark, scratch):
+    values = season({1: 17, 2: 18, 3: 19, 4: 20})
+    job = FeedStreamJob(spark, f"{scratch}/state", players_frame(spark), teams_frame(spark), buckets=16)
+    job.process_batch(lines_frame(spark, values[500]), 0)
+
+    def files(table):
+        return {f.split("bucket=")[1].split("/")[0]: f for f in job.latest(table).inputFiles() if "bucket=" in f}
+
+    tables = ("careers", "history", "chemistry")
+    before = {t: files(t) for t in tables}
+    assert all(set(before[t]) == {"1", "2", "3", "4"} for t in tables)
+    later = lines_frame(spark, [v.replace(": 20,", ": 21,") for v in values[501]])
+    job.process_batch(later.selectExpr("feed_offset + 100 AS feed_offset", "arrived_at", "value"), 1)
+    for t in tables:  # players 17, 18, 19 and 21 lie in buckets 1, 2, 3 and 5
+        after = files(t)
+        assert after["4"] == before[t]["4"]
+        assert all(after[b] != before[t][b] for b in "123") and "5" in after
+
+
+def test_line_numbers_grow_with_the_batches(spark):
+    lines = spark.range(0, 50, 1, 7).selectExpr("current_timestamp() AS arrived_at", "cast(id AS string) AS value")
+    last = -1
+    for batch_id in (0, 1, 2**20 - 1, 2**20, 2**30):
+        found = {r["value"]: r["feed_offset"] for r in numbered_lines(lines, batch_id).collect()}
+        offsets = [found[str(i)] for i in range(50)]
+        assert offsets == list(range(offsets[0], offsets[0] + 50)) and offsets[0] > last
+        assert found == {r["value"]: r["feed_offset"] for r in numbered_lines(lines, batch_id).collect()}
+        last = offsets[-1]
