@@ -44,13 +44,14 @@ def _halving_step(s: Column, x: Column) -> Column:
     return F.when(s == 0, x).otherwise((s + x) / 2)
 
 
-def career_folds(df: DataFrame, folds: dict[str, tuple[str, float, bool]]) -> DataFrame:
+def career_folds(df: DataFrame, folds: dict[str, tuple[str, float | Column, bool]]) -> DataFrame:
     """Add one column per fold: the state after each of a player's matches.
 
     ``folds`` maps an output column to (value column, initial state, restart), where
     restart means the halving rule (take the value while the state is 0).  Values of a
     restarting fold must not be negative (pass accuracy and shot effectiveness are
     ratios of counts), so its state stays positive from the first positive value on.
+    The initial state may be a column that is the same in all rows of a player.
     ``df`` needs player_id, match_id and kickoff.
     """
     recent = _career().rowsBetween(1 - MEMORY, Window.currentRow)
@@ -58,10 +59,11 @@ def career_folds(df: DataFrame, folds: dict[str, tuple[str, float, bool]]) -> Da
     for out, (value, init, restart) in folds.items():
         x = F.col(value).cast("double")
         df = df.withColumn("_recent", F.collect_list(x).over(recent)).withColumn("_older", F.max(x).over(older))
-        start = F.when(F.col("_older").isNull(), F.lit(float(init))).otherwise(F.lit(0.0))
+        first = init if isinstance(init, Column) else F.lit(float(init))
+        start = F.when(F.col("_older").isNull(), first).otherwise(F.lit(0.0))
         state = F.aggregate("_recent", start, _half_step)
         if restart:
-            state = F.when(F.col("_older") > 0, state).otherwise(F.aggregate("_recent", start, _halving_step))
+            state = F.when((F.col("_older") > 0) | (first > 0), state).otherwise(F.aggregate("_recent", start, _halving_step))
         df = df.withColumn(out, state).drop("_recent", "_older")
     return df
 
@@ -158,3 +160,37 @@ def player_profiles(players: DataFrame, facts: DataFrame, matches: DataFrame, ru
         F.coalesce("last.rating", F.lit(PRIOR)).alias("rating"),
         F.coalesce("no_matches", zero).alias("no_matches"),
     ).select(*PROFILE_COLUMNS)
+
+
+CONTINUED_COLUMNS = (
+    "player_id", "name", "foul", "goals", "owngoal", "passacc", "targetshots", "rating", "no_matches",
+)
+
+
+def continue_profiles(stored: DataFrame, facts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Stored profiles carried on through the matches of ``facts`` (corrected rules).
+
+    Counts grow, running averages and the rating go on from their stored values.  Players without a
+    match keep theirs; players without a stored profile start from zero and a rating of 0.5.
+    """
+    start = stored.select(
+        "player_id", "name",
+        *[F.coalesce(c, F.lit(0.0)).alias(f"{c}_0") for c in CONTINUED_COLUMNS[2:] if c != "rating"],
+        F.coalesce("rating", F.lit(PRIOR)).alias("rating_0"),
+    )
+    states = ("rating", "passacc", "targetshots")
+    played = _with_kickoff(facts, matches).drop("rating").join(start.select("player_id", *[f"{c}_0" for c in states]), "player_id", "left")
+    initial = lambda c: F.coalesce(f"{c}_0", F.lit(PRIOR if c == "rating" else 0.0))
+    folds = {"rating": ("performance", initial("rating"), False)}
+    folds |= {name: (value, initial(name), True) for name, (value, _, _) in _ACCURACY_FOLDS.items()}
+    season = career_folds(played, folds).groupBy("player_id").agg(
+        F.sum("fouls").alias("foul"), F.sum("goals").alias("goals"), F.sum("own_goals").alias("owngoal"),
+        F.count(F.lit(1)).alias("no_matches"),
+        F.max_by(F.struct(*states), F.struct("kickoff", "match_id")).alias("last"),
+    )
+    both = start.join(season, "player_id", "full")
+    count = lambda c: (F.coalesce(F.col(f"{c}_0").cast("long"), F.lit(0)) + F.coalesce(c, F.lit(0))).cast("long").alias(c)
+    state = lambda c: F.coalesce(f"last.{c}", initial(c)).alias(c)
+    return both.select(
+        "player_id", "name", *[state(c) if c in states else count(c) for c in CONTINUED_COLUMNS[2:]]
+    )

@@ -14,13 +14,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import chemistry as C
+from kestrel.operators import forecasts, passing, season
 from kestrel.operators import matches as M
 from kestrel.operators import ratings as R
 from kestrel.operators.metrics import CORRECTED, LITERAL, player_metrics
 from kestrel.sources import dimensions as D
-from kestrel.session import fresh_dir
+from kestrel.session import fresh_dir, work_dir
 from kestrel.sources import feed as FD
-from kestrel.sources.sinks import write_table
+from kestrel.sources import profiles as P
+from kestrel.sources.sinks import write_json_lines, write_table
 
 
 class League:
@@ -287,3 +289,44 @@ def match_win_chances_corrected(spark: SparkSession, data_dir: str) -> DataFrame
     return C.match_win_chances(facts, history, lg.matches, CORRECTED).select(
         "match_id", "home_chance", "away_chance"
     )
+
+
+def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season standings of all clubs from the recorded matches."""
+    lg = _league(spark, data_dir)
+    return season.standings(season.match_results(lg.matches), lg.teams)
+
+
+def best_elevens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest valid eleven of every gameweek."""
+    lg = _league(spark, data_dir)
+    return season.best_elevens(lg.facts(CORRECTED), lg.matches, lg.players)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of every match from what was known before kick-off, compared with its result."""
+    lg = _league(spark, data_dir)
+    return forecasts.forecast_backtest(lg.matches, M.match_lineups(lg.matches_full), lg.facts(CORRECTED), lg.pairs(CORRECTED))
+
+
+def pass_network_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much passing play runs through every player."""
+    work_dir(spark)
+    return passing.pass_network_ranks(_league(spark, data_dir).participant_events)
+
+
+def continue_profiles(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Last season's stored profiles carried on through this season's feed.
+
+    Below ``path``, the updated profiles are written as JSON lines (``profiles_json``) and stored files
+    that are incomplete are set aside (``broken_files``).
+    """
+    path = path or fresh_dir(spark, "continued_profiles")
+    files = spark.read.parquet(f"{data_dir}/profile_files.parquet").select("file_no", "content")
+    write_table(P.broken_profile_files(files), f"{path}/broken_files")
+    lg = _league(spark, data_dir)
+    profiles = write_table(
+        R.continue_profiles(P.stored_profiles(files), lg.facts(CORRECTED), lg.matches), f"{path}/profiles"
+    )
+    write_json_lines(profiles, f"{path}/profiles_json")
+    return profiles

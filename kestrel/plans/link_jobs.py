@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
 from kestrel.operators import regions
 from kestrel.session import fresh_dir, kept
-from kestrel.sources.links import read_adjacency, read_link_lines, write_graph, write_ranks
+from kestrel.sources.links import read_adjacency, read_link_lines, read_rank_text, write_graph, write_ranks
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,11 @@ def write_adjacency_and_ranks(spark: SparkSession, data_dir: str, path: str) ->
 def link_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region of every node: in the core, leading into it, reached from it, or other."""
     return regions.link_regions(_edges(spark, data_dir))
+
+
+def link_adjacency_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the adjacency lists and the rank file, and return both as read back from storage."""
+    path = path or fresh_dir(spark, "link_graph")
+    write_adjacency_and_ranks(spark, data_dir, path)
+    ranks = read_rank_text(spark, f"{path}/ranks").select(F.col("node").alias("src"), F.col("rank").cast("double"))
+    return read_adjacency(spark, f"{path}/adjacency").join(ranks, "src", "full").select("src", "dsts", "rank")

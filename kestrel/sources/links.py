@@ -23,8 +23,11 @@ def read_link_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_rank_text(spark: SparkSession, path: str) -> DataFrame:
-    """A stored ``node,rank`` vector as text columns."""
-    return spark.read.schema("node string, rank string").csv(path)
+    """A stored ``node,rank`` vector as text columns; the last comma parts the two, so ids may hold others."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(
+        F.regexp_extract("value", r"(?s)\A(.*),", 1).alias("node"), F.substring_index("value", ",", -1).alias("rank")
+    )
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
@@ -37,8 +40,9 @@ def write_adjacency(adjacency: DataFrame, path: str) -> None:
 
 
 def write_ranks(ranks: DataFrame, path: str) -> None:
-    """Write a rank vector as ``node,rank`` lines, the format it is read in."""
-    ranks.select("node", F.format_string("%.5f", "rank").alias("rank")).write.mode("errorifexists").csv(path)
+    """Write a rank vector as ``node,rank`` lines, the format it is read in; ids are written as they are."""
+    line = F.concat("node", F.lit(","), F.format_string("%.5f", "rank"))
+    ranks.select(line.alias("value")).write.option("lineSep", "\n").text(path)
 
 
 def write_graph(adjacency: DataFrame, ranks: DataFrame, path: str) -> None:
