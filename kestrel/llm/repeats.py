@@ -18,8 +18,8 @@ A corpus is too large for one suffix array, so equal windows are brought togethe
 
 Nulls and edge cases: null text is empty; texts shorter than a window lose nothing; texts of any
 length are cut into pieces that overlap by a window, which changes no result; rows are told apart
-by id, so ids must not repeat (equal rows that do repeat are judged as one document); rows without
-an id are compared with nothing; an empty table gives an empty result.
+by id, so different texts must have different ids; rows that repeat an id with its text are judged as
+one document; rows without an id lose nothing; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -97,7 +97,11 @@ def _split_repeats(anchor, content, doc, start, n) -> tuple[np.ndarray, np.ndarr
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments of documents (doc, body); repeats within a batch are told at once, with content 0."""
+    """Segments of documents (doc, body); repeats within a batch are told at once, with content 0.
+
+    Rows that repeat an earlier one are skipped: all rows of a document are in one partition.
+    """
+    known = set()
     for batch in batches:
         texts, docs = batch.column("body"), batch.column("doc").to_numpy(zero_copy_only=False)
         pieces, owners, offsets, parts, size = [], [], [], [], 0
@@ -116,6 +120,9 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         for doc, text in zip(docs, texts):
             raw = np.frombuffer(text.as_buffer() or b"", np.uint8) if text.is_valid else np.zeros(0, np.uint8)
+            if len(raw) < LENGTH or (row := (doc, hash(raw.tobytes()))) in known:
+                continue
+            known.add(row)
             for at in range(0, len(raw) - LENGTH + 1, PIECE_BYTES):
                 pieces.append(raw[at : at + PIECE_BYTES + LENGTH - 1])
                 owners.append(doc)
@@ -174,35 +181,63 @@ def burrows_wheeler_classes(text: np.ndarray, length: int = LENGTH) -> tuple[np.
     ``text`` holds numbers from 1 to 256, with 0 between and after its parts.
     """
     n = len(text)
-    rank, seen = text.astype(np.int64), 1
-    while True:
-        ahead = np.concatenate([rank[seen:], np.zeros(min(seen, n), np.int64)])
-        key = rank * (n + 257) + ahead
-        order = np.argsort(key, kind="stable")
-        seen *= 2
-        changes = np.concatenate([[0], key[order][1:] != key[order][:-1]])
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(changes) + 1
-        if seen > length or changes.sum() == n - 1:
-            break
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
+    order, place = _suffix_order(text, length)
     # Where the transform's backward step comes from: the suffix one character further on.
     following = place[(order + 1) % n]
     first_character = text[order]
     divided = np.concatenate([[True], first_character[1:] != first_character[:-1]])
-    open_ = np.flatnonzero(~divided)
+    open_ = np.flatnonzero(~divided).astype(np.int32)
+    this, before = following[open_], following[open_ - 1]
+    # Where both came from neighbours, a division between these is all that needs to be looked up.
+    near = this == before + 1
+    (open_, this), (far, far_this, far_before) = (x[near] for x in (open_, this)), (x[~near] for x in (open_, this, before))
     for _ in range(length - 1):
         # An interval divided at the last level divides those that extend it backwards by one character.
-        interval = np.cumsum(divided)
-        splits = interval[following[open_]] != interval[following[open_ - 1]]
-        if not splits.any():
+        interval = np.cumsum(divided, dtype=np.int32)
+        split, far_split = divided[this], interval[far_this] != interval[far_before]
+        if not (split.any() or far_split.any()):
             break
-        divided[open_[splits]] = True
-        open_ = open_[~splits]
+        divided[open_[split]] = True
+        divided[far[far_split]] = True
+        open_, this = open_[~split], this[~split]
+        far, far_this, far_before = (x[~far_split] for x in (far, far_this, far_before))
     return order, np.cumsum(divided)
 
 
+def _suffix_order(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes ordered by more than ``length`` characters, and the place of each in that order.
+
+    The first sort compares seven characters packed into one number; each further one doubles the
+    distance and takes only suffixes that are still level with others.
+    """
+    n, seen = len(text), 7
+    padded = np.concatenate([text.astype(np.int64), np.zeros(seen, np.int64)])
+    key = np.zeros(n, np.int64)
+    for i in range(seen):
+        key = (key << 9) | padded[i : n + i]
+    open_ = np.arange(n, dtype=np.int32)
+    order = np.argsort(key).astype(np.int32)
+    key = key[order]
+    # A suffix's rank is the place, from 1, of the first suffix that is level with it; 0 lies behind the text.
+    rank = np.zeros(n + 1, np.int32)
+    while True:
+        changes = np.concatenate([[True], key[1:] != key[:-1]])
+        heads = np.flatnonzero(changes)
+        rank[order[open_]] = open_[heads][np.cumsum(changes) - 1] + 1
+        alone = changes & np.concatenate([changes[1:], [True]])
+        open_ = open_[~alone]
+        if seen > length or not len(open_):
+            break
+        suffixes = order[open_]
+        key = rank[suffixes].astype(np.int64) * (n + 1) + rank[np.minimum(suffixes + seen, n)]
+        by_key = np.argsort(key)
+        order[open_], key = suffixes[by_key], key[by_key]
+        seen *= 2
+    place = np.empty(n, np.int32)
+    place[order] = np.arange(n, dtype=np.int32)
+    return order, place
+
+
 def repeated_windows(segments: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs (doc, start, n) of windows that have an earlier equal one among the segments."""
     lengths = np.array([len(s) for s in segments])
@@ -225,7 +260,12 @@ def _transform_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
     if not tables:
         return
-    table = pa.concat_tables(tables).sort_by("anchor")
+    keys = ("anchor", "doc", "start")
+    table = pa.concat_tables(tables).sort_by([(key, "ascending") for key in keys])
+    # A repeated row brings its document's segments again.
+    table = table.filter(pa.array(np.concatenate([
+        [True], np.any([np.diff(table.column(key).to_numpy()) != 0 for key in keys], axis=0)
+    ])))
     anchor, docs, starts = (table.column(c).to_numpy() for c in ("anchor", "doc", "start"))
     segments = table.column("bytes")
     size = np.cumsum(np.concatenate([[0], pa.compute.binary_length(segments).to_numpy()]))
@@ -310,7 +350,7 @@ def without_repeats(docs: DataFrame, workspace: str, id_col: str = "doc_id", tex
     A repeated string may begin or end inside a character, so ``kept`` need not be valid UTF-8.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("body")).repartition("doc")
-    runs = repeated_runs(texts, workspace)
+    runs = repeated_runs(texts.filter("doc is not null"), workspace)
     by_doc = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     return texts.join(by_doc, "doc", "left").select(
         F.col("doc").alias(id_col), F.inline(F.array(_cut_out(F.col("body"), F.col("runs"))))

@@ -44,5 +44,16 @@ def test_removed_bytes_match_brute_force(spark, odd_documents, odd_texts, monkey
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == expected(texts)
 
 
+def test_repeated_rows_and_rows_without_id(spark, tmp_path):
+    texts = dict(zip((2**60, 2**60 + 1, 2**60 + 2), passages(6)))
+    rows = [*texts.items(), *texts.items(), (None, texts[2**60]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    wanted = expected(texts)
+    got = [(r["doc_id"], bytes(r["kept"])) for r in repeats.without_repeats(docs, f"{tmp_path}/segments").collect()]
+    whole = [(None, texts[2**60].encode()), (None, b"")]
+    key = lambda r: (r[0] or 0, r[1])
+    assert sorted(got, key=key) == sorted([(i, wanted[i][3]) for i in texts] * 2 + whole, key=key)
+
+
 def test_empty_table(odd_documents, tmp_path):
     assert repeats.without_repeats(odd_documents.filter(F.lit(False)), f"{tmp_path}/segments").isEmpty()
