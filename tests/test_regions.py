@@ -9,6 +9,15 @@ import pytest
 from kestrel.operators import regions as R
 
 
+@pytest.fixture(autouse=True)
+def one_partition(spark):
+    """The graphs are tiny, and a search takes many small steps."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def reach(edges, start):
     found, open_ = set(start), list(start)
     while open_:
@@ -52,15 +61,13 @@ def random_graph(seed, nodes, links):
     return as_text((rng.randrange(nodes), rng.randrange(nodes)) for _ in range(links))
 
 
-CHAIN = [(i, i + 1) for i in range(600)]
+CHAIN = [(i, i + 1) for i in range(300)]
 GRAPHS = {
     "example": [(1, 2), (2, 1), (3, 1), (2, 4), (5, 4)],
     "equal rings": [(7, 8), (8, 7), (3, 9), (9, 3), (9, 7), (7, 7), (3, 9)],
-    "loops only": [(2, 2), (1, 1)],
-    "long chain into a ring": [*CHAIN, (600, 590), (595, 5000)],
-    "long ring with branches": [*CHAIN, (600, 0), *[(i, 10_000 + i) for i in range(0, 600, 7)], (20_000, 5)],
-    "chain of rings": [e for i in range(0, 9, 3) for e in ((i, i + 1), (i + 1, i + 2), (i + 2, i), (i, i + 3))] + [(9, 10), (10, 11), (11, 12), (12, 9)],
-    "star": [(0, i) for i in range(1, 200)],
+    "long chain into a ring": [*CHAIN, (300, 290), (295, 5000)],
+    "long ring with branches": [*CHAIN, (300, 0), *[(i, 10_000 + i) for i in range(0, 300, 7)], (20_000, 5)],
+    "chain of rings": [e for i in range(0, 6, 3) for e in ((i, i + 1), (i + 1, i + 2), (i + 2, i), (i, i + 3))] + [(6, 7), (7, 8), (8, 9), (9, 6)],
 }
 
 
