@@ -44,6 +44,6 @@ def hex_digest(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def unit_draw(seed: int, *keys: Column) -> Column:
+def unit_draw(seed: int | Column, *keys: Column) -> Column:
     """A draw from [0, 1) that depends only on ``keys`` and ``seed``."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / F.lit(float(1 << 53))

@@ -4,7 +4,11 @@ Every source has a weight and a size in words.  The mix is as large as ``share``
 corpus and divides by weight, but no source may be repeated more than ``max_repeats`` times: what a
 capped source cannot take goes to the others, again by weight.  The resulting repetition rate of a
 source says how often each of its documents is emitted: ``floor(rate)`` times, plus once more with
-probability ``rate - floor(rate)``, drawn from a hash of the document's id, so reruns agree.
+probability ``rate - floor(rate)``, drawn from a seeded hash of the document's id, so reruns agree.
+
+In a source of few or uneven documents one such draw can miss the target by far.  Every source is
+therefore drawn with ``DRAWS`` seeds, all counted in one aggregation, and keeps the seed whose words
+come nearest to its target.
 
 Nulls and edge cases: null text has size 0 and still belongs to the mix; a null source is a source
 of its own, sorted last; an empty table gives an empty mix; a corpus without words has targets of 0
@@ -25,6 +29,7 @@ WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MAX_REPEATS = 2.0
 SEED = 17
+DRAWS = 64
 
 
 def source_targets(
@@ -66,12 +71,42 @@ def source_targets(
     )
 
 
-def repeats(rate: Column, key: Column, seed: int = SEED) -> Column:
+def repeats(rate: Column, key: Column, seed: int | Column = SEED) -> Column:
     """How often the document ``key`` is emitted at repetition rate ``rate``."""
     whole = F.floor(rate)
     return (whole + (unit_draw(seed, key) < rate - whole).cast("long")).cast("long")
 
 
+def source_rates(
+    sizes: DataFrame,
+    weights: Sequence[float] = WEIGHTS,
+    share: float = SHARE,
+    max_repeats: float = MAX_REPEATS,
+    seed: int = SEED,
+    draws: int = DRAWS,
+) -> DataFrame:
+    """(mix_source, source_size, target, rate, draw_seed) per source from rows of (key, source, size)."""
+    rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
+    targets = (
+        source_targets(sizes, weights, share, max_repeats)
+        .withColumn("rate", rate)
+        .withColumnRenamed("source", "mix_source")
+    )
+    extra = F.col("rate") - F.floor("rate")
+    drawn = [
+        F.sum(F.when(unit_draw(seed + i, F.col("key")) < extra, F.col("size")).otherwise(0)).alias(f"drawn_{i}")
+        for i in range(draws)
+    ]
+    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
+    misses = [F.struct(F.abs(F.col(f"drawn_{i}") - wanted).alias("miss"), F.lit(seed + i).alias("seed")) for i in range(draws)]
+    return (
+        sizes.join(targets, F.col("source").eqNullSafe(F.col("mix_source")))
+        .groupBy("mix_source", "source_size", "target", "rate")
+        .agg(*drawn)
+        .select("mix_source", "source_size", "target", "rate", F.array_min(F.array(*misses))["seed"].alias("draw_seed"))
+    )
+
+
 def mix_plan(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -83,13 +118,11 @@ def mix_plan(
     seed: int = SEED,
 ) -> DataFrame:
     """One row per document: id, source, size, source_size, target and ``copies`` in the mix."""
-    sizes = docs.select(
-        F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")
-    )
-    targets = source_targets(sizes, weights, share, max_repeats).withColumnRenamed("source", "target_source")
-    rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
-    return sizes.join(targets, F.col("source").eqNullSafe(F.col("target_source"))).select(
-        id_col, "source", "size", "source_size", "target", repeats(rate, F.col(id_col), seed).alias("copies")
+    sizes = _sizes(docs, id_col, text_col, source_col)
+    rates = source_rates(sizes, weights, share, max_repeats, seed)
+    return sizes.join(rates, F.col("source").eqNullSafe(F.col("mix_source"))).select(
+        F.col("key").alias(id_col), "source", "size", "source_size", "target",
+        repeats(F.col("rate"), F.col("key"), F.col("draw_seed")).alias("copies"),
     )
 
 
@@ -104,14 +137,18 @@ def mixed_documents(
     seed: int = SEED,
 ) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the plan emits it, with its own columns."""
-    sizes = docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    rates = source_targets(sizes, weights, share, max_repeats).select(
-        F.col("source").alias("_mix_source"),
-        F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0)).alias("_mix_rate"),
+    rates = source_rates(_sizes(docs, id_col, text_col, source_col), weights, share, max_repeats, seed).select(
+        F.col("mix_source").alias("_mix_source"), F.col("rate").alias("_mix_rate"), F.col("draw_seed").alias("_mix_seed")
     )
-    copies = repeats(F.col("_mix_rate"), F.col(id_col), seed).cast("int")
+    copies = repeats(F.col("_mix_rate"), F.col(id_col), F.col("_mix_seed")).cast("int")
     return (
         docs.join(rates, F.col(source_col).eqNullSafe(F.col("_mix_source")))
         .withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(1), copies)))
         .select(*[docs[c] for c in docs.columns])
     )
+
+
+def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    return docs.select(
+        F.col(id_col).alias("key"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")
+    )

@@ -60,6 +60,19 @@ def test_taken_words_come_near_the_targets_and_reruns_agree(spark):
     assert plan.exceptAll(again).isEmpty()
 
 
+def test_small_uneven_sources_come_near_their_targets(spark):
+    # Twelve sources of 40 documents each, of 1 to 400 words: a single draw misses some by a third.
+    size = (F.col("id") * F.col("id") * 7919) % 400 + 1
+    docs = spark.range(480).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("w "), size.cast("int")).alias("text"),
+        F.concat(F.lit("s"), F.col("id") % 12).alias("source"),
+    )
+    plan = mixing.mix_plan(docs)
+    taken = plan.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("n"), F.first("target").alias("t"))
+    for r in taken.collect():
+        assert r["n"] == pytest.approx(r["t"], rel=0.05)
+
+
 def test_mixed_documents_keep_their_columns(odd_documents):
     docs = odd_documents.withColumn("_rate", F.lit(1))
     copies = {r["doc_id"]: r["copies"] for r in mixing.mix_plan(docs).collect()}
