@@ -4,8 +4,10 @@ A text is read as a sequence of word hashes.  Of its runs of ``K`` words, those
 smallest word hash stands at the first or last place (closed syncmers).  Whether a run is kept
 depends on its own words only, so an edit changes the fingerprint just around itself and equal
 passages keep equal anchors wherever they stand.  The fingerprint lists the anchors in text order,
-eight hexadecimal digits each.  Two fingerprints are compared by the share of distinct anchors they
-have in common.
+eight hexadecimal digits each.  Two fingerprints are compared by the share of distinct anchors that
+stand at corresponding places: all shifted alike, but for ``SLACK`` of the longer fingerprint.  A
+passage put in front moves all anchors and changes little; the same passages in another order do not
+match.
 
 Nulls and edge cases: null text is the empty text, whose fingerprint is empty.  A text in
 which no run is kept, as happens below eight words, has a single anchor made of all its words, so
@@ -23,6 +25,7 @@ from kestrel.llm.expressions import bind, hex_digest, words
 
 K = 5
 ANCHOR_DIGITS = 8
+SLACK = 1 / 8
 
 
 def anchors(text: Column, k: int = K) -> Column:
@@ -51,10 +54,37 @@ def fingerprint(anchors: Column) -> Column:
     return F.lower(F.array_join(F.transform(anchors, digits), ""))
 
 
+def _shifts(a: Column, b: Column) -> Column:
+    """How far each anchor of both lists moves from its first place in ``a`` to its first in ``b``, sorted."""
+    # Places in ``a`` count downwards from -1, so that an anchor's first places in both lists are neighbours.
+    placed = lambda marks, sign: F.transform(marks, lambda m, i: F.struct(m.alias("anchor"), (sign * (i + 1)).alias("place")))
+
+    def moved(marks: Column) -> Column:
+        def shift(mark: Column, i: Column) -> Column:
+            after = F.get(marks, i + 1)
+            met = (mark["anchor"] == after["anchor"]) & (mark["place"] < 0) & (after["place"] > 0)
+            return F.when(met, mark["place"] + after["place"])
+
+        return F.sort_array(F.filter(F.transform(marks, shift), lambda s: s.isNotNull()))
+
+    return bind(F.sort_array(F.concat(placed(a, -1), placed(b, 1))), moved)
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """Distinct anchors in common, as a share of the larger set; 1 for two empty sets."""
+    """Distinct anchors at corresponding places, as a share of the larger set; 1 for two empty sets.
+
+    Places correspond if their shift is near the median shift of the anchors in common.
+    """
     larger = F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
-    return F.when(larger == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / larger)
+    slack = F.greatest(F.size(a), F.size(b)) * SLACK
+
+    def agreeing(shifts: Column) -> Column:
+        middle = F.get(shifts, F.floor(F.size(shifts) / 2).cast("int"))
+        return bind(F.struct(middle.alias("shift"), slack.alias("slack")), lambda m: F.size(
+            F.filter(shifts, lambda s: F.abs(s - m["shift"]) <= m["slack"])
+        ))
+
+    return F.when(larger == 0, F.lit(1.0)).otherwise(bind(_shifts(a, b), agreeing) / larger)
 
 
 def with_next_row(

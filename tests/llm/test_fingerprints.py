@@ -55,6 +55,23 @@ def test_an_edit_moves_a_fingerprint_less_than_another_text(odd_documents, odd_t
             assert r["near_edited"] > 0.5 > r["near_next"]
 
 
+def test_likeness_follows_the_order_of_passages(spark):
+    block = lambda n: " ".join(f"b{n}w{i}" for i in range(120))
+    a, b, c, d = map(block, range(4))
+    texts = {
+        "same": [a, b, c, d], "shifted": ["a few words in front", a, b, c, d], "inserted": [a, b, "some more words", c, d],
+        "reversed": [d, c, b, a], "repeated": [a, b, c, d, a], "other": [block(9)], "empty": [],
+    }
+    rows = [(name, " ".join([a, b, c, d]), " ".join(parts)) for name, parts in texts.items()]
+    marks = spark.createDataFrame(rows, "name string, a string, b string").select(
+        "name", fingerprints.anchors(F.col("a")).alias("a"), fingerprints.anchors(F.col("b")).alias("b")
+    )
+    got = {r[0]: r[1] for r in marks.select("name", fingerprints.likeness(F.col("a"), F.col("b"))).collect()}
+    assert got["same"] == 1 and got["other"] == got["empty"] == 0
+    assert min(got["shifted"], got["inserted"], got["repeated"]) > 0.9
+    assert got["reversed"] < 0.5
+
+
 def test_empty_and_single_row(odd_documents):
     assert fingerprints.edited_fingerprints(odd_documents.filter("false")).isEmpty()
     alone = fingerprints.edited_fingerprints(odd_documents.filter("doc_id = 9")).first()
