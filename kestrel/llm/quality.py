@@ -4,7 +4,7 @@ Within a document the rules count words, symbols, repeated lines and words in re
 runs.  Across documents, lines are normalized and hashed, and the documents of one host (source)
 that hold a line are counted.  A line found in more than ``max_line_share`` of the host's differing
 texts, and in at least ``min_line_docs``, is boilerplate and is removed.  A document that loses more than
-``max_lost`` of its words this way is depleted and rejected.
+``max_lost`` of its words this way, by default half of them, is depleted and rejected.
 
 Nulls and edge cases: null text is empty (no words, so it fails the length rule); a null host is a
 host of its own; a line repeated within one document counts once, and so do rows with the same text,
@@ -25,7 +25,7 @@ MAX_REPEATED_PERCENT = 20
 RUN = 5
 MAX_LINE_SHARE = 0.02
 MIN_LINE_DOCS = 20
-MAX_LOST = 0.7
+MAX_LOST = 0.5
 SYMBOL_PATTERN = r"[#*$%&|<>]"
 
 

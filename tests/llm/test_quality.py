@@ -58,6 +58,20 @@ def test_shared_lines_deplete_documents(spark):
     assert {r["text"] for r in cleaned.filter("doc_id < 3").collect()} == {"a", "b", "c"}
 
 
+def test_documents_that_are_mostly_shared_lines_are_depleted(spark):
+    # Ten shared words next to eight or twelve of the document's own.
+    name = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    own = lambda n: F.concat_ws(" ", *[F.concat(name, F.lit(f"word{i}x")) for i in "abcdefghijkl"[:n]])
+    docs = spark.range(60).select(
+        F.col("id").alias("doc_id"), F.lit("host").alias("source"),
+        F.concat(
+            F.when(F.col("id") < 30, own(8)).otherwise(own(12)),
+            F.lit("\nread more of our stories by signing up for free today"),
+        ).alias("text"),
+    )
+    assert {r["doc_id"] for r in quality.judge_documents(docs).filter("kept").collect()} == set(range(30, 60))
+
+
 def test_copies_do_not_hide_shared_lines(spark):
     letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
     footer = "\nAll rights reserved by the owners of this site and by those who wrote for it"
