@@ -100,8 +100,8 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between sets of similarity ``percent`` or more, as few as connect the same ids."""
-    sizes = np.array([len(s) for s in sets], np.float64)
-    both = shared_counts(sets)
+    sizes = np.array([len(s) for s in sets], np.int64)
+    both = shared_counts(sets).astype(np.int64)
     linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
     links, open_ = [], np.ones(len(ids), bool)
     for first in range(len(ids)):
