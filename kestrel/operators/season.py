@@ -11,11 +11,16 @@ ELEVEN = 11
 TOTALS = ("played", "won", "drawn", "lost", "goals_for", "goals_against", "points")
 
 
-def match_results(matches: DataFrame) -> DataFrame:
-    """Two rows per decided or drawn match, one for each team, with what it adds to the standings."""
+def counted_matches(matches: DataFrame) -> DataFrame:
+    """Matches that count for the standings: both teams and scores are known, and one of them or nobody won."""
     known = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
     valid = known & F.col("winner").isin(F.col("home_team_id"), F.col("away_team_id"), F.lit(0))
     valid = valid & F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
+    return matches.filter(valid)
+
+
+def match_results(matches: DataFrame) -> DataFrame:
+    """Two rows per decided or drawn match, one for each team, with what it adds to the standings."""
 
     def side(team: str, scored: str, conceded: str):
         return F.struct(F.col(team).alias("team_id"), F.col(scored).alias("scored"), F.col(conceded).alias("conceded"))
@@ -23,7 +28,7 @@ def match_results(matches: DataFrame) -> DataFrame:
     sides = F.array(side("home_team_id", "home_score", "away_score"), side("away_team_id", "away_score", "home_score"))
     one = lambda cond, name: cond.cast("long").alias(name)
     won, drawn = F.col("winner") == F.col("team_id"), F.col("winner") == 0
-    return matches.filter(valid).select("match_id", "winner", F.inline(sides)).select(
+    return counted_matches(matches).select("match_id", "winner", F.inline(sides)).select(
         "match_id", "team_id", F.lit(1).cast("long").alias("played"), one(won, "won"), one(drawn & ~won, "drawn"),
         one(~won & ~drawn, "lost"), F.col("scored").cast("long").alias("goals_for"),
         F.col("conceded").cast("long").alias("goals_against"), (3 * won.cast("long") + (drawn & ~won).cast("long")).alias("points"),

@@ -12,9 +12,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import chemistry as C
-from kestrel.operators import forecasts, passing, season
+from kestrel.operators import forecasts, gaps, passing, season, threat, title
 from kestrel.operators import matches as M
 from kestrel.operators import ratings as R
 from kestrel.operators.metrics import CORRECTED, LITERAL, player_metrics
@@ -46,6 +47,12 @@ class League:
             spark.read.parquet(f"{data_dir}/teams.parquet"),
         )
 
+    def only(self, match_ids: DataFrame) -> "League":
+        """The league as it would be if the feed had no other match records than these."""
+        part = League(self.lines, self.players_raw, self.teams_raw, self.materialize)
+        part.matches_full = self.matches_full.join(match_ids.select("match_id"), "match_id", "left_semi")
+        return part
+
     @cached_property
     def matches_full(self) -> DataFrame:
         return self._keep(FD.feed_matches_full(self.lines), "matches")
@@ -315,6 +322,38 @@ def pass_network_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return passing.pass_network_ranks(_league(spark, data_dir).participant_events)
 
 
+def pass_threat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every player's passes raise the chance of a goal."""
+    work_dir(spark)
+    lg = _league(spark, data_dir)
+    return threat.pass_threat(lg.participant_events.join(FD.event_positions(lg.lines), "event_id", "left"))
+
+
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match records and stretches of events that the feed lost."""
+    work_dir(spark)
+    lg = _league(spark, data_dir)
+    return gaps.feed_gaps(lg.events, lg.matches)
+
+
+def title_race(spark: SparkSession, data_dir: str, played_weeks: int = 19) -> DataFrame:
+    """Every club's chance of the title after ``played_weeks`` gameweeks.
+
+    Forecasts of the open matches use ratings and chemistry from the played ones alone.
+    """
+    work_dir(spark)
+    lg = _league(spark, data_dir)
+    counted = season.counted_matches(lg.matches).filter("gameweek IS NOT NULL")
+    played = counted.filter(F.col("gameweek") <= played_weeks)
+    known = lg.only(played)
+    chances = forecasts.forecast_backtest(counted, M.match_lineups(lg.matches_full), known.facts(CORRECTED), known.pairs(CORRECTED))
+    open_matches = counted.filter(F.col("gameweek") > played_weeks).join(chances.select("match_id", "home_chance"), "match_id")
+    race = title.title_race(season.match_results(played), open_matches)
+    return race.join(lg.teams.select("team_id", F.col("short_name").alias("team")), "team_id", "left").select(
+        "team_id", "team", "points", "expected_points", "title_chance"
+    )
+
+
 def continue_profiles(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Last season's stored profiles carried on through this season's feed.
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
-from kestrel.operators import regions
-from kestrel.session import fresh_dir, kept
+from kestrel.operators import regions, suggestions
+from kestrel.session import fresh_dir, kept, work_dir
 from kestrel.sources.links import read_adjacency, read_link_lines, read_rank_text, write_graph, write_ranks
 
 
@@ -79,6 +79,12 @@ def link_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.link_regions(_edges(spark, data_dir))
 
 
+def link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten nodes for every node that it does not link to but many of its link targets do."""
+    work_dir(spark)
+    return suggestions.link_suggestions(_edges(spark, data_dir))
+
+
 def link_adjacency_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the adjacency lists and the rank file, and return both as read back from storage."""
     path = path or fresh_dir(spark, "link_graph")

@@ -94,6 +94,9 @@ EVENT_RECORD = T.StructType(
 )
 
 
+POSITIONS = T.ArrayType(T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]))
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Stored feed lines (feed_offset, arrived_at, value) with the declared schema."""
     return spark.read.schema(FEED_SCHEMA).parquet(path)
@@ -134,9 +137,9 @@ def match_records(lines: DataFrame) -> DataFrame:
     return _parsed(lines, "wyId", MATCH_RECORD).filter(F.col("r.wyId").isNotNull())
 
 
-def event_records(lines: DataFrame) -> DataFrame:
+def event_records(lines: DataFrame, schema: T.StructType = EVENT_RECORD) -> DataFrame:
     """Every decoded event line (repeats kept): offset, arrival and the record."""
-    return _parsed(lines, "matchId", EVENT_RECORD).filter(F.col("r.id").isNotNull())
+    return _parsed(lines, "matchId", schema).filter(F.col("r.id").isNotNull())
 
 
 def _side(pos: int) -> Column:
@@ -214,3 +217,14 @@ def feed_events(lines: DataFrame) -> DataFrame:
         .select("event_id", "e.*")
         .select(*EVENT_COLUMNS)
     )
+
+
+def event_positions(lines: DataFrame) -> DataFrame:
+    """(event_id, positions) of the lines that ``feed_events`` keeps: start and end in percent of the pitch."""
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("positions", POSITIONS)])
+    return (
+        event_records(lines, schema)
+        .groupBy(F.col("r.id").alias("event_id"))
+        .agg(F.min_by(F.struct("r.positions"), F.col("feed_offset")).alias("e"))
+        .select("event_id", "e.positions")
+    )
