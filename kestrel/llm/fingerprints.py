@@ -56,18 +56,22 @@ def fingerprint(anchors: Column) -> Column:
 
 def _shifts(a: Column, b: Column) -> Column:
     """How far each anchor of both lists moves from its first place in ``a`` to its first in ``b``, sorted."""
-    # Places in ``a`` count downwards from -1, so that an anchor's first places in both lists are neighbours.
-    placed = lambda marks, sign: F.transform(marks, lambda m, i: F.struct(m.alias("anchor"), (sign * (i + 1)).alias("place")))
+    # One number per anchor and place.  Places in ``a`` count down and those in ``b`` up from the middle of
+    # the lower half, so that sorting puts an anchor's first places in both lists next to each other.
+    middle, low = 1 << 31, (1 << 32) - 1
+    placed = lambda marks, place: F.transform(marks, lambda m, i: F.shiftleft(m, 32).bitwiseOR(place(i)))
+    down, up = placed(a, lambda i: F.lit(middle - 1) - i), placed(b, lambda i: F.lit(middle) + i)
 
     def moved(marks: Column) -> Column:
         def shift(mark: Column, i: Column) -> Column:
-            after = F.get(marks, i + 1)
-            met = (mark["anchor"] == after["anchor"]) & (mark["place"] < 0) & (after["place"] > 0)
-            return F.when(met, mark["place"] + after["place"])
+            here, after = mark.bitwiseAND(F.lit(low)), F.get(marks, i + 1)
+            # Both places differ in the highest bit of the lower half and in no bit above it.
+            met = F.shiftrightunsigned(mark.bitwiseXOR(after), 31) == 1
+            return F.when(met, here + after.bitwiseAND(F.lit(low)) - F.lit(low))
 
         return F.sort_array(F.filter(F.transform(marks, shift), lambda s: s.isNotNull()))
 
-    return bind(F.sort_array(F.concat(placed(a, -1), placed(b, 1))), moved)
+    return bind(F.sort_array(F.concat(down, up)), moved)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -75,7 +79,6 @@ def likeness(a: Column, b: Column) -> Column:
 
     Places correspond if their shift is near the median shift of the anchors in common.
     """
-    larger = F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
     slack = F.greatest(F.size(a), F.size(b)) * SLACK
 
     def agreeing(shifts: Column) -> Column:
@@ -84,7 +87,13 @@ def likeness(a: Column, b: Column) -> Column:
             F.filter(shifts, lambda s: F.abs(s - m["shift"]) <= m["slack"])
         ))
 
-    return F.when(larger == 0, F.lit(1.0)).otherwise(bind(_shifts(a, b), agreeing) / larger)
+    larger = F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
+    # Most texts have nothing in common, which is seen without sorting.
+    return (
+        F.when(F.arrays_overlap(a, b), bind(_shifts(a, b), agreeing) / larger)
+        .when((F.size(a) == 0) & (F.size(b) == 0), F.lit(1.0))
+        .otherwise(F.lit(0.0))
+    )
 
 
 def with_next_row(
