@@ -29,7 +29,7 @@ from kestrel.sources.sinks import write_json_lines, write_table
 class League:
     """Lazily derived tables of one feed with its player and club tables."""
 
-    def __init__(self, lines: DataFrame, players_raw: DataFrame, teams_raw: DataFrame, materialize: bool = True):
+    def __init__(self, lines: DataFrame | None, players_raw: DataFrame, teams_raw: DataFrame, materialize: bool = True):
         self.lines = lines
         self.players_raw = players_raw
         self.teams_raw = teams_raw
@@ -47,6 +47,16 @@ class League:
             spark.read.parquet(f"{data_dir}/teams.parquet"),
         )
 
+    @classmethod
+    def of_records(
+        cls, match_records: DataFrame, event_records: DataFrame, players_raw: DataFrame, teams_raw: DataFrame
+    ) -> "League":
+        """A league from records that were decoded before."""
+        league = cls(None, players_raw, teams_raw)
+        league.matches_full = league._keep(FD.typed_matches(match_records), "matches")
+        league.events = FD.typed_events(event_records)
+        return league
+
     def only(self, match_ids: DataFrame) -> "League":
         """The league as it would be if the feed had no other match records than these."""
         part = League(self.lines, self.players_raw, self.teams_raw, self.materialize)

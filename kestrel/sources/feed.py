@@ -146,10 +146,42 @@ def _side(pos: int) -> Column:
     return F.get(F.map_entries(F.col("teamsData")), pos)
 
 
+def decoded_lines(lines: DataFrame) -> DataFrame:
+    """Decodable lines with their kind, item id, match id and typed record, each line parsed once.
+
+    ``match`` and ``event`` hold the records that ``match_records`` and ``event_records`` give.
+    A line that is both appears once as each kind.
+    """
+    v = strip_ws("value")
+
+    def record(key: str, schema: T.StructType) -> Column:
+        is_kind = F.col("value").contains(f'"{key}"') & F.array_contains("keys", key)
+        return F.when(is_kind, F.from_json(v, schema))
+
+    def item(kind: str, item_id: str, match_id: str) -> Column:
+        found = F.struct(F.lit(kind).alias("kind"), F.col(item_id).alias("item_id"), F.col(match_id).alias("match_id"))
+        return F.when(F.col(item_id).isNotNull(), found)
+
+    items = F.array_compact(F.array(item("match", "match.wyId", "match.wyId"), item("event", "event.id", "event.matchId")))
+    return (
+        lines.select("feed_offset", "arrived_at", "value", _keys().alias("keys"))
+        .select(
+            "feed_offset", "arrived_at", "value",
+            record("wyId", MATCH_RECORD).alias("match"), record("matchId", EVENT_RECORD).alias("event"),
+        )
+        .select("*", F.inline(items))
+    )
+
+
 def feed_matches_full(lines: DataFrame) -> DataFrame:
     """One typed row per match id (earliest line wins), keeping ``teamsData`` for the sides."""
+    return typed_matches(match_records(lines))
+
+
+def typed_matches(records: DataFrame) -> DataFrame:
+    """``feed_matches_full`` of decoded match records (feed_offset, r)."""
     first = (
-        match_records(lines)
+        records
         .groupBy(F.col("r.wyId").alias("match_id"))
         .agg(F.min_by(F.col("r"), F.col("feed_offset")).alias("r"))
         .select("match_id", "r.*")
@@ -194,7 +226,12 @@ EVENT_COLUMNS = (
 
 def feed_events(lines: DataFrame) -> DataFrame:
     """One typed row per event id; a re-sent id keeps its earliest line."""
-    recs = event_records(lines).select(
+    return typed_events(event_records(lines))
+
+
+def typed_events(records: DataFrame) -> DataFrame:
+    """``feed_events`` of decoded event records (feed_offset, arrived_at, r)."""
+    recs = records.select(
         F.col("r.id").alias("event_id"),
         F.struct(
             F.col("r.matchId").alias("match_id"),

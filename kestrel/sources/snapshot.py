@@ -13,14 +13,28 @@ reader takes the newest folder of every bucket.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MANIFEST = "_manifest"
 
 
+def at_once(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """``work`` on every item at the same time, for small Spark jobs that would leave most cores idle one by one."""
+    items = list(items)
+    if len(items) < 2:
+        return [work(item) for item in items]
+    with ThreadPoolExecutor(len(items)) as pool:
+        # Every thread gets a function of its own, which carries the caller's job properties over.
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]]
+
+
 def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{root}/{MANIFEST}")
@@ -63,12 +77,16 @@ def publish(
             df.write.json(f"{path}_json")
         rows[name] = spark.read.parquet(path).count() if count_rows else None
     entries = [(version, name, n, folder) for name, n in rows.items()]
-    for name, df in (bucketed or {}).items():
-        path = f"{root}/{folder}/{name}"
+
+    def write_buckets(name: str) -> set[int]:
+        path, df = f"{root}/{folder}/{name}", bucketed[name]
         df.repartition("bucket").write.partitionBy("bucket").parquet(path)
-        present = {r[0] for r in spark.read.schema(df.schema).parquet(path).select("bucket").distinct().collect()}
+        present = spark.read.schema(df.schema).parquet(path).select("bucket").distinct().collect()
         # An empty file keeps the columns known while no bucket has rows.
         spark.createDataFrame([], df.drop("bucket").schema).write.parquet(f"{path}/columns")
+        return {r[0] for r in present}
+
+    for name, present in zip(bucketed or {}, at_once(spark, write_buckets, bucketed or {})):
         entries.append((version, f"{name}/columns", None, folder))
         entries += [(version, f"{name}/bucket={b}", None, folder if b in present else None) for b in (changed or {}).get(name, [])]
     entry = spark.createDataFrame(
@@ -95,21 +113,34 @@ def read_table(spark: SparkSession, root: str, table: str, version: int | None =
     return spark.read.parquet(_table_path(spark, root, table, version))
 
 
+def bucket_folders(spark: SparkSession, root: str, version: int | None = None) -> dict[str, str]:
+    """Newest folder of every bucket of every table as of the given (default: latest) version; empty if there is none."""
+    parts = _manifest(spark, root)
+    if parts is None:
+        return {}
+    if version is not None:
+        parts = parts.filter(F.col("version") <= version)
+    newest = parts.filter(F.col("table_name").contains("/")).groupBy("table_name").agg(
+        F.max(F.struct("version", "folder")).alias("newest")
+    )
+    return {r[0]: r[1] for r in newest.select("table_name", "newest.folder").filter("folder IS NOT NULL").collect()}
+
+
 def read_buckets(
-    spark: SparkSession, root: str, table: str, version: int | None = None, buckets: list[int] | None = None
+    spark: SparkSession, root: str, table: str, version: int | None = None, buckets: list[int] | None = None,
+    folders: dict[str, str] | None = None, schema: T.StructType | None = None,
 ) -> DataFrame:
-    """A bucketed table as of the given (default: latest) version; only some ``buckets`` if given."""
-    manifest = _manifest(spark, root)
-    if manifest is None:
+    """A bucketed table as of the given (default: latest) version; only some ``buckets`` if given.
+
+    Who reads several tables of one version gets their ``folders`` once, with ``bucket_folders``.
+    """
+    if folders is None:
+        folders = bucket_folders(spark, root, version)
+    wanted = None if buckets is None else {f"{table}/columns", *[f"{table}/bucket={b}" for b in buckets]}
+    paths = [f"{root}/{f}/{name}" for name, f in folders.items() if name.startswith(f"{table}/") and (wanted is None or name in wanted)]
+    if not paths:
         raise FileNotFoundError(f"no published version of {table} under {root}")
-    parts = manifest.filter(F.col("table_name").startswith(f"{table}/"))
-    if version is not None:
-        parts = parts.filter(F.col("version") <= version)
-    if buckets is not None:
-        parts = parts.filter(F.col("table_name").isin(f"{table}/columns", *[f"{table}/bucket={b}" for b in buckets]))
-    newest = parts.groupBy("table_name").agg(F.max(F.struct("version", "folder")).alias("newest"))
-    folders = newest.select("table_name", "newest.folder").filter(F.col("folder").isNotNull()).collect()
-    return spark.read.parquet(*[f"{root}/{r['folder']}/{r['table_name']}" for r in folders])
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
 
 
 def read_json_table(spark: SparkSession, root: str, table: str, schema, version: int | None = None) -> DataFrame:

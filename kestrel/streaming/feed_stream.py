@@ -4,10 +4,11 @@ The feed has no end-of-match marker and its state is keyed three ways (match,
 player, pair), so instead of one stateful operator the job keeps its state as
 tables and uses ``foreachBatch``:
 
-1. Each micro-batch's decodable lines are stored by match bucket and batch id;
+1. Each micro-batch's decodable lines are stored by match bucket and batch id, together with
+   their decoded records, so that no line is parsed again by later batches;
    undecodable lines are set aside with their offsets.  Both writes replace only this
    batch's partitions, so a retried batch rewrites the same files instead of adding copies.
-2. The matches the batch touches are recomputed from every stored line of those
+2. The matches the batch touches are recomputed from every stored record of those
    matches, with the same batch operators as the table jobs.  Events that arrived before
    their match record are stored and count as soon as the record arrives; late events and
    re-sent lines simply revise the match.
@@ -52,37 +53,28 @@ BUCKET_KEYS = {
 LINE_BITS = 32  # lines of one batch that can be told apart
 
 
-def decoded_items(lines: DataFrame) -> DataFrame:
-    """Decodable lines with their kind, item id (match or event id) and match id."""
-    base = ["feed_offset", "arrived_at", "value"]
-    matches = FD.match_records(lines.select(*base)).select(
-        "feed_offset", F.lit("match").alias("kind"), F.col("r.wyId").alias("item_id"),
-        F.col("r.wyId").alias("match_id"),
-    )
-    events = FD.event_records(lines.select(*base)).select(
-        "feed_offset", F.lit("event").alias("kind"), F.col("r.id").alias("item_id"),
-        F.col("r.matchId").alias("match_id"),
-    )
-    return lines.select(*base).join(matches.unionByName(events), "feed_offset", "inner")
-
-
 def numbered_lines(batch: DataFrame, batch_id: int) -> DataFrame:
     """Lines with a ``feed_offset``; where the source gives none, it grows within and across batches.
 
     The number is the batch's and, in its lower half, the line's place in the batch, so a retried batch
-    numbers alike.  There is room for two billion batches of four billion lines.
+    numbers alike.  There is room for two billion batches of four billion lines.  Lines of ``text_files``
+    follow the names of their files, other lines their partitions.
     """
     if "feed_offset" in batch.columns:
         return batch
     row = F.monotonically_increasing_id()  # the partition, then the place in it
     placed = batch.select(F.spark_partition_id().alias("part"), row.bitwiseAND((1 << 33) - 1).alias("row"), "*")
-    sizes = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
-    starts = [0]
-    for part in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(part, 0))
-    start = F.get(F.array(*[F.lit(n).cast("long") for n in starts]), F.col("part"))
-    offset = F.lit(batch_id << LINE_BITS).cast("long") + start + F.col("row")
-    return placed.select(offset.alias("feed_offset"), "arrived_at", "value")
+    blocks = ["file", "block"] if "file" in batch.columns else ["part"]
+    sizes = placed.groupBy(*blocks).agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).collect()
+    starts, start = [], batch_id << LINE_BITS
+    for *block, first, n in sorted(sizes):
+        starts.append((*block, start - first))
+        start += n
+    columns = "file string, block long, start long" if "file" in batch.columns else "part int, start long"
+    starts = batch.sparkSession.createDataFrame(starts, columns)
+    return placed.join(F.broadcast(starts), blocks).select(
+        (F.col("start") + F.col("row")).alias("feed_offset"), "arrived_at", "value"
+    )
 
 
 class FeedStreamJob:
@@ -129,49 +121,56 @@ class FeedStreamJob:
     # -- step 1 -----------------------------------------------------------------
     def store_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's decodable lines and set the others aside; returns the matches it touches."""
-        items = decoded_items(batch).select(
-            "*", self._bucket("match_id").alias("bucket"), F.lit(batch_id).cast("long").alias("batch_id")
-        ).persist()
+        # One task per bucket, or every task would write a file for each of them.
+        items = FD.decoded_lines(batch).withColumn("bucket", self._bucket("match_id")).repartition("bucket")
+
+        def store(part: tuple[DataFrame, str, list[str]]) -> None:
+            rows, path, keys = part
+            rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+        SN.at_once(self.spark, store, [
+            (items, self.raw_dir, ["bucket", "batch_id"]), (FD.feed_rejects(batch), self.rejects_dir, ["batch_id"]),
+        ])
         try:
-            for rows, path, keys in (
-                (items, self.raw_dir, ["bucket", "batch_id"]),
-                (FD.feed_rejects(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), self.rejects_dir, ["batch_id"]),
-            ):
-                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
-            return items.filter("match_id IS NOT NULL").select("match_id").distinct().checkpoint()
-        finally:
-            items.unpersist()
+            stored = self.spark.read.schema("match_id long").parquet(f"{self.raw_dir}/bucket=*/batch_id={batch_id}")
+        except AnalysisException:  # no line of the batch could be decoded
+            stored = self.spark.createDataFrame([], "match_id long")
+        return stored.filter("match_id IS NOT NULL").select("match_id").distinct().checkpoint()
 
     # -- step 2 -----------------------------------------------------------------
-    def touched_lines(self, touched: DataFrame, buckets: list[int]) -> DataFrame:
-        """Every stored line of the touched matches; only their buckets are listed and read."""
-        folders = [f"{self.raw_dir}/bucket={b}" for b in buckets]
-        schema = T.StructType([*FD.FEED_SCHEMA.fields, T.StructField("match_id", T.LongType())])
-        if not folders:
-            return self.spark.createDataFrame([], FD.FEED_SCHEMA)
-        stored = self.spark.read.schema(schema).option("basePath", self.raw_dir).parquet(*folders)
-        return stored.join(touched, "match_id", "left_semi").select("feed_offset", "arrived_at", "value")
-
-    def _has_previous(self, batch_id: int) -> bool:
-        try:
-            manifest = self.spark.read.parquet(f"{self.published_dir}/{SN.MANIFEST}")
-        except AnalysisException:
-            return False
-        return not manifest.filter(F.col("version") <= batch_id).isEmpty()
+    def touched_league(self, touched: DataFrame, buckets: list[int]) -> League:
+        """The league of the touched matches, from all their stored records; only their buckets are listed and read."""
+        schema = T.StructType([
+            *FD.FEED_SCHEMA.fields[:2], T.StructField("kind", T.StringType()), T.StructField("match_id", T.LongType()),
+            T.StructField("match", FD.MATCH_RECORD), T.StructField("event", FD.EVENT_RECORD),
+        ])
+        if buckets:
+            folders = [f"{self.raw_dir}/bucket={b}" for b in buckets]
+            stored = self.spark.read.schema(schema).option("basePath", self.raw_dir).parquet(*folders)
+        else:
+            stored = self.spark.createDataFrame([], schema)
+
+        def records(kind: str) -> DataFrame:
+            rows = stored.filter(F.col("kind") == kind).select("match_id", "feed_offset", "arrived_at", F.col(kind).alias("r"))
+            return rows.join(touched, "match_id", "left_semi").drop("match_id")
+
+        return League.of_records(records("match"), records("event"), self.players_raw, self.teams_raw)
 
     # -- steps 3 and 4 ------------------------------------------------------------
     def refresh(self, touched: DataFrame, batch_id: int) -> tuple[dict[str, DataFrame], dict[str, list[int]]]:
         """New contents of all changed buckets, and which these are, per table."""
-        has_previous = self._has_previous(batch_id)
+        folders = SN.bucket_folders(self.spark, self.published_dir, batch_id)
+        has_previous = bool(folders)
         every = list(range(self.buckets))
 
         def stored(name: str, buckets: list[int], like: DataFrame) -> DataFrame:
             if not has_previous:
                 return like.limit(0)
-            return SN.read_buckets(self.spark, self.published_dir, name, batch_id, buckets).select(*like.columns)
+            return SN.read_buckets(self.spark, self.published_dir, name, None, buckets, folders, like.schema)
 
         matches_in = self._buckets_of(touched)
-        league = League(self.touched_lines(touched, matches_in), self.players_raw, self.teams_raw)
+        league = self.touched_league(touched, matches_in)
         state, changed = {}, {}
         for name, rows in (("matches", league.matches), ("reports", league.reports())):
             kept = stored(name, matches_in, rows).join(touched, "match_id", "left_anti")
@@ -193,10 +192,12 @@ class FeedStreamJob:
         changed |= dict.fromkeys(("careers", "profiles"), players_in)
 
         # Matches in which a rating changed, and what their players did in them.
-        key = ["match_id", "player_id", "rating", "delta"]
-        moved = careers.select(*key).join(old.select(*key), key, "left_anti").select("match_id")
-        revised = moved.union(touched).distinct().checkpoint()
-        revised_in = self._buckets_of(revised)
+        revised, revised_in = touched, matches_in
+        if self.rules != LITERAL:  # only carried ratings reach other matches
+            key = ["match_id", "player_id", "rating", "delta"]
+            moved = careers.select(*key).join(old.select(*key), key, "left_anti").select("match_id")
+            revised = moved.union(touched).distinct().checkpoint()
+            revised_in = self._buckets_of(revised)
         new_facts = careers.drop("kickoff").join(revised, "match_id", "left_semi")
         facts = (
             stored("facts", revised_in, new_facts)
@@ -228,12 +229,9 @@ class FeedStreamJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         work_dir(self.spark)
-        batch = numbered_lines(batch, batch_id).persist()
-        try:
-            if not batch.isEmpty():
-                self.publish(*self.refresh(self.store_lines(batch, batch_id), batch_id), batch_id)
-        finally:
-            batch.unpersist()
+        if not batch.isEmpty():
+            touched = self.store_lines(numbered_lines(batch, batch_id), batch_id)
+            self.publish(*self.refresh(touched, batch_id), batch_id)
 
     # -- running ------------------------------------------------------------------
     def start(self, stream: DataFrame, checkpoint_dir: str, processing_time: str | None = "4 seconds",
@@ -275,6 +273,13 @@ def socket_feed(spark: SparkSession, host: str, port: int) -> DataFrame:
     return text_feed(spark.readStream.format("socket").option("host", host).option("port", port).load())
 
 
+def text_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text lines arriving as files in ``source_dir``, whose names grow in the order of arrival, as a streaming frame."""
+    return spark.readStream.text(source_dir).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
+    )
+
+
 def text_feed(lines: DataFrame) -> DataFrame:
     """Feed lines from any stream of text lines; the job numbers them by arrival."""
-    return lines.select(F.current_timestamp().alias("arrived_at"), F.col("value"))
+    return lines.select(F.current_timestamp().alias("arrived_at"), "value", *[c for c in ("file", "block") if c in lines.columns])

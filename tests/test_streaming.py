@@ -136,3 +136,14 @@ def test_line_numbers_grow_with_the_batches(spark):
         assert offsets == list(range(offsets[0], offsets[0] + 50)) and offsets[0] > last
         assert found == {r["value"]: r["feed_offset"] for r in numbered_lines(lines, batch_id).collect()}
         last = offsets[-1]
+
+
+def test_records_are_stored_once_per_bucket(spark, scratch):
+    """A batch from many partitions leaves one file per bucket, with records that need no second parse."""
+    values = feed_values(500, 1000) + feed_values(501, 2000)
+    job = FeedStreamJob(spark, f"{scratch}/state", players_frame(spark), teams_frame(spark), buckets=4)
+    job.process_batch(lines_frame(spark, values).repartition(7), 0)
+    raw = spark.read.parquet(job.raw_dir)
+    assert len(raw.inputFiles()) == len({f.rsplit("/", 1)[0] for f in raw.inputFiles()}) == 2
+    assert raw.filter("match.wyId = item_id AND event IS NULL").count() == 2
+    assert raw.filter("event.id = item_id AND event.matchId = match_id").count() == len(values) - 2
