@@ -43,6 +43,7 @@ class LeagueTableJob:
     def _store(self, rows: DataFrame, name: str, batch_id: int, *keys: str) -> None:
         """Write the batch's rows to folders of their own, which a retry replaces."""
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows = rows.repartition(*keys) if keys else rows  # one file for each folder
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys, "batch_id").parquet(
             f"{self.state_dir}/{name}"
         )
@@ -58,7 +59,7 @@ class LeagueTableJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         work_dir(self.spark)
-        lines = numbered_lines(text_feed(batch), batch_id).filter(strip_ws("value") != "").persist()
+        lines = numbered_lines(text_feed(batch), batch_id).filter(strip_ws("value") != "")
         matches = FD.feed_matches(lines).withColumn("bucket", F.pmod("match_id", F.lit(self.buckets)).cast("int")).persist()
         try:
             self._store(FD.feed_rejects(lines).select("feed_offset", "value"), "rejects", batch_id)
@@ -71,7 +72,6 @@ class LeagueTableJob:
                 self._publish(results.select("team_id", *season.TOTALS), batch_id)
         finally:
             matches.unpersist()
-            lines.unpersist()
 
     def _publish(self, results: DataFrame, batch_id: int) -> None:
         try:

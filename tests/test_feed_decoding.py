@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from kestrel.sources import feed as FD
-from kestrel.streaming.feed_stream import numbered_lines, text_feed
+from kestrel.streaming.feed_stream import numbered_lines, text_feed, text_files
 
 LINES = [
     '{"id": 1, "matchId": 7}',
@@ -37,3 +37,16 @@ def test_text_streams_are_numbered_across_batches(spark, scratch):
     writer.trigger(availableNow=True).start().awaitTermination()
     numbers = [n for batch in sorted(offsets) for n in offsets[batch]]
     assert len(numbers) == 12 and numbers == sorted(set(numbers))
+
+
+def test_lines_of_several_files_keep_their_order(spark, scratch):
+    """Lines spread over many files in one batch are numbered by file name and place, not by partition."""
+    spark.range(0, 500, 1, 5).selectExpr("concat(repeat('0', int(id % 90)), id) AS value").write.text(f"{scratch}/in/0")
+    found = []
+
+    def keep(batch, batch_id):
+        found.extend(r["value"] for r in numbered_lines(text_feed(batch), batch_id).orderBy("feed_offset").collect())
+
+    lines = text_files(spark, f"{scratch}/in/*")
+    lines.writeStream.foreachBatch(keep).option("checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start().awaitTermination()
+    assert [int(v) for v in found] == list(range(500))
