@@ -13,10 +13,7 @@ reader takes the newest folder of every bucket.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +22,6 @@ from pyspark.sql import types as T
 MANIFEST = "_manifest"
 
 
-def at_once(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    """``work`` on every item at the same time, for small Spark jobs that would leave most cores idle one by one."""
-    items = list(items)
-    if len(items) < 2:
-        return [work(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
-        # Every thread gets a function of its own, which carries the caller's job properties over.
-        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]]
-
-
 def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{root}/{MANIFEST}")
@@ -86,7 +73,7 @@ def publish(
         spark.createDataFrame([], df.drop("bucket").schema).write.parquet(f"{path}/columns")
         return {r[0] for r in present}
 
-    for name, present in zip(bucketed or {}, at_once(spark, write_buckets, bucketed or {})):
+    for name, present in zip(bucketed or {}, map(write_buckets, bucketed or {})):
         entries.append((version, f"{name}/columns", None, folder))
         entries += [(version, f"{name}/bucket={b}", None, folder if b in present else None) for b in (changed or {}).get(name, [])]
     entry = spark.createDataFrame(
