@@ -12,6 +12,7 @@ reader takes the newest folder of every bucket.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -64,18 +65,16 @@ def publish(
             df.write.json(f"{path}_json")
         rows[name] = spark.read.parquet(path).count() if count_rows else None
     entries = [(version, name, n, folder) for name, n in rows.items()]
-
-    def write_buckets(name: str) -> set[int]:
-        path, df = f"{root}/{folder}/{name}", bucketed[name]
-        df.repartition("bucket").write.partitionBy("bucket").parquet(path)
-        present = spark.read.schema(df.schema).parquet(path).select("bucket").distinct().collect()
-        # An empty file keeps the columns known while no bucket has rows.
-        spark.createDataFrame([], df.drop("bucket").schema).write.parquet(f"{path}/columns")
-        return {r[0] for r in present}
-
-    for name, present in zip(bucketed or {}, map(write_buckets, bucketed or {})):
-        entries.append((version, f"{name}/columns", None, folder))
-        entries += [(version, f"{name}/bucket={b}", None, folder if b in present else None) for b in (changed or {}).get(name, [])]
+    for name, df in (bucketed or {}).items():
+        path, buckets = f"{root}/{folder}/{name}", (changed or {}).get(name, [])
+        # A fixed number of tasks: small tables would otherwise go to a single task that writes all buckets in turn.
+        df.repartition(max(1, len(buckets)), "bucket").write.partitionBy("bucket").parquet(path)
+        files = spark.read.schema(df.schema).parquet(path).inputFiles()
+        present = {int(found[1]) for f in files if (found := re.search(r"/bucket=(-?\d+)/[^/]*$", f))}
+        if not present:  # an empty file keeps the columns known while no bucket has rows
+            spark.createDataFrame([], df.drop("bucket").schema).write.parquet(f"{path}/columns")
+            entries.append((version, f"{name}/columns", None, folder))
+        entries += [(version, f"{name}/bucket={b}", None, folder if b in present else None) for b in buckets]
     entry = spark.createDataFrame(
         entries,
         "version int, table_name string, rows bigint, folder string",
@@ -126,6 +125,8 @@ def read_buckets(
     wanted = None if buckets is None else {f"{table}/columns", *[f"{table}/bucket={b}" for b in buckets]}
     paths = [f"{root}/{f}/{name}" for name, f in folders.items() if name.startswith(f"{table}/") and (wanted is None or name in wanted)]
     if not paths:
+        if schema is not None and any(name.startswith(f"{table}/") for name in folders):
+            return spark.createDataFrame([], schema)  # the table has rows, but none in these buckets
         raise FileNotFoundError(f"no published version of {table} under {root}")
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from kestrel.operators import chemistry as C
 from kestrel.operators.metrics import CORRECTED, LITERAL
 from kestrel.operators.ratings import FACT_COLUMNS
+from kestrel.sources import snapshot as SN
 from kestrel.streaming.feed_stream import FeedStreamJob, feed_stream, numbered_lines
 from tests.football_fixture import feed_values, league, lines_frame, players_frame, teams_frame
 
@@ -147,3 +148,11 @@ def test_records_are_stored_once_per_bucket(spark, scratch):
     assert len(raw.inputFiles()) == len({f.rsplit("/", 1)[0] for f in raw.inputFiles()}) == 2
     assert raw.filter("match.wyId = item_id AND event IS NULL").count() == 2
     assert raw.filter("event.id = item_id AND event.matchId = match_id").count() == len(values) - 2
+
+
+def test_buckets_are_written_by_several_tasks(spark, scratch):
+    rows = spark.range(0, 80, 1, 1).selectExpr("id", "cast(id % 8 AS int) AS bucket")
+    SN.publish(spark, scratch, {}, bucketed={"t": rows}, changed={"t": list(range(8))})
+    stored = SN.read_buckets(spark, scratch, "t")
+    assert len({f.rsplit("/", 1)[1].split("-")[1] for f in stored.inputFiles()}) > 1
+    assert sorted(r["id"] for r in stored.select("id").collect()) == list(range(80))
