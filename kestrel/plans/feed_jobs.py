@@ -55,6 +55,9 @@ class League:
         league = cls(None, players_raw, teams_raw)
         league.matches_full = league._keep(FD.typed_matches(match_records), "matches")
         league.events = FD.typed_events(event_records)
+        # The metrics read these several times.
+        league.appearances = league._keep(M.match_appearances(league.matches_full), "appearances")
+        league.participant_events = league._keep(M.participant_events(league.events, league.appearances), "events")
         return league
 
     def only(self, match_ids: DataFrame) -> "League":

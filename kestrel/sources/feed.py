@@ -106,9 +106,8 @@ def _keys() -> Column:
     return single_object_keys(strip_ws("value"))
 
 
-def feed_rejects(lines: DataFrame) -> DataFrame:
-    """Lines set aside: not a JSON object, neither kind of record, or a record without an integer id."""
-    keys = _keys()
+def _undecodable(keys: Column) -> Column:
+    """Whether a line is no JSON object, neither kind of record, or a record without an integer id."""
     v = strip_ws("value")
 
     def has(k: str) -> Column:
@@ -117,11 +116,12 @@ def feed_rejects(lines: DataFrame) -> DataFrame:
     def integer(path: str) -> Column:
         return F.coalesce(F.get_json_object(v, path).rlike(r"^-?[0-9]+$"), F.lit(False))
 
-    bad = (
-        keys.isNull()
-        | ~((has("wyId") & integer("$.wyId")) | (has("matchId") & integer("$.id")))
-    )
-    return lines.filter(bad).select("feed_offset", "arrived_at", "value")
+    return keys.isNull() | ~((has("wyId") & integer("$.wyId")) | (has("matchId") & integer("$.id")))
+
+
+def feed_rejects(lines: DataFrame) -> DataFrame:
+    """Lines set aside: not a JSON object, neither kind of record, or a record without an integer id."""
+    return lines.filter(_undecodable(_keys())).select("feed_offset", "arrived_at", "value")
 
 
 def _parsed(lines: DataFrame, key: str, schema: T.StructType) -> DataFrame:
@@ -146,11 +146,15 @@ def _side(pos: int) -> Column:
     return F.get(F.map_entries(F.col("teamsData")), pos)
 
 
+REJECT = "reject"
+
+
 def decoded_lines(lines: DataFrame) -> DataFrame:
-    """Decodable lines with their kind, item id, match id and typed record, each line parsed once.
+    """Lines with their kind, item id, match id and typed record, each line parsed once.
 
     ``match`` and ``event`` hold the records that ``match_records`` and ``event_records`` give.
-    A line that is both appears once as each kind.
+    A line that is both appears once as each kind.  Lines without either record that ``feed_rejects``
+    sets aside have the kind ``reject`` and no ids.
     """
     v = strip_ws("value")
 
@@ -158,18 +162,24 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
         is_kind = F.col("value").contains(f'"{key}"') & F.array_contains("keys", key)
         return F.when(is_kind, F.from_json(v, schema))
 
-    def item(kind: str, item_id: str, match_id: str) -> Column:
-        found = F.struct(F.lit(kind).alias("kind"), F.col(item_id).alias("item_id"), F.col(match_id).alias("match_id"))
-        return F.when(F.col(item_id).isNotNull(), found)
+    def item(kind: str, found: Column, item_id: Column, match_id: Column) -> Column:
+        return F.when(found, F.struct(F.lit(kind).alias("kind"), item_id.alias("item_id"), match_id.alias("match_id")))
 
-    items = F.array_compact(F.array(item("match", "match.wyId", "match.wyId"), item("event", "event.id", "event.matchId")))
+    wy_id, event_id, no_id = F.col("match.wyId"), F.col("event.id"), F.lit(None).cast("long")
+    rejected = wy_id.isNull() & event_id.isNull() & _undecodable(F.col("keys"))
+    items = F.array_compact(F.array(
+        item("match", wy_id.isNotNull(), wy_id, wy_id),
+        item("event", event_id.isNotNull(), event_id, F.col("event.matchId")),
+        item(REJECT, rejected, no_id, no_id),
+    ))
     return (
         lines.select("feed_offset", "arrived_at", "value", _keys().alias("keys"))
         .select(
-            "feed_offset", "arrived_at", "value",
+            "feed_offset", "arrived_at", "value", "keys",
             record("wyId", MATCH_RECORD).alias("match"), record("matchId", EVENT_RECORD).alias("event"),
         )
         .select("*", F.inline(items))
+        .drop("keys")
     )
 
 

@@ -4,12 +4,12 @@ The feed has no end-of-match marker and its state is keyed three ways (match,
 player, pair), so instead of one stateful operator the job keeps its state as
 tables and uses ``foreachBatch``:
 
-1. Each micro-batch's decodable lines are stored by match bucket and batch id, together with
+1. Each micro-batch's lines are stored by match bucket and batch id, together with
    their decoded records, so that no line is parsed again by later batches;
-   undecodable lines are set aside with their offsets.  Both writes replace only this
-   batch's partitions, so a retried batch rewrites the same files instead of adding copies.
+   undecodable lines are set aside in a bucket of their own with their offsets.  The write replaces
+   only this batch's partitions, so a retried batch rewrites the same files instead of adding copies.
 2. The matches the batch touches are recomputed from every stored record of those
-   matches, with the same batch operators as the table jobs.  Events that arrived before
+   matches (which batches touched a match is kept too, so no other files are read), with the same batch operators as the table jobs.  Events that arrived before
    their match record are stored and count as soon as the record arrives; late events and
    re-sent lines simply revise the match.
 3. Careers are kept in player buckets.  Only the buckets of players in touched matches are
@@ -29,6 +29,8 @@ resumes at the first uncommitted batch and every line counts exactly once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,7 @@ BUCKET_KEYS = {
     "matches": "match_id", "reports": "match_id", "facts": "match_id",
     "careers": "player_id", "profiles": "player_id", "history": "p", "chemistry": "p",
 }
+REJECTS = -1  # the bucket of undecodable lines
 LINE_BITS = 32  # lines of one batch that can be told apart
 
 
@@ -101,8 +104,8 @@ class FeedStreamJob:
         return f"{self.state_dir}/raw"
 
     @property
-    def rejects_dir(self) -> str:
-        return f"{self.state_dir}/rejects"
+    def touched_dir(self) -> str:
+        return f"{self.state_dir}/touched"
 
     @property
     def published_dir(self) -> str:
@@ -113,38 +116,46 @@ class FeedStreamJob:
 
     def _buckets_of(self, *keys: DataFrame) -> list[int]:
         """Buckets of the first column of each frame; at most as many as there are buckets."""
-        found = set()
-        for df in keys:
-            found |= {r[0] for r in df.select(self._bucket(df.columns[0])).distinct().collect()}
-        return sorted(found - {None})
+        found = reduce(DataFrame.union, [df.select(self._bucket(df.columns[0])) for df in keys]).distinct().collect()
+        return sorted({r[0] for r in found} - {None})
 
     # -- step 1 -----------------------------------------------------------------
     def store_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's decodable lines and set the others aside; returns the matches it touches."""
+        """Store the batch's lines, undecodable ones apart; returns the matches it touches."""
+        bucket = F.when(F.col("kind") == FD.REJECT, REJECTS).otherwise(self._bucket("match_id"))
+        items = FD.decoded_lines(batch).withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id).cast("long"))
         # One task per bucket, or every task would write a file for each of them.
-        items = FD.decoded_lines(batch).withColumn("bucket", self._bucket("match_id")).repartition("bucket")
-
-        for rows, path, keys in (
-            (items, self.raw_dir, ["bucket", "batch_id"]), (FD.feed_rejects(batch), self.rejects_dir, ["batch_id"]),
-        ):
-            rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+        items.repartition(self.buckets, "bucket").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("bucket", "batch_id").parquet(self.raw_dir)
         try:
             stored = self.spark.read.schema("match_id long").parquet(f"{self.raw_dir}/bucket=*/batch_id={batch_id}")
-        except AnalysisException:  # no line of the batch could be decoded
+        except AnalysisException:  # no line of the batch was stored
             stored = self.spark.createDataFrame([], "match_id long")
-        return stored.filter("match_id IS NOT NULL").select("match_id").distinct().checkpoint()
+        touched = stored.filter("match_id IS NOT NULL").distinct().withColumn("bucket", self._bucket("match_id"))
+        path = f"{self.touched_dir}/batch_id={batch_id}"
+        touched.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(touched.schema).parquet(path)
 
     # -- step 2 -----------------------------------------------------------------
-    def touched_league(self, touched: DataFrame, buckets: list[int]) -> League:
-        """The league of the touched matches, from all their stored records; only their buckets are listed and read."""
+    def record_folders(self, touched: DataFrame, batch_id: int) -> list[str]:
+        """Folders that hold records of the touched matches, of this batch and earlier ones."""
+        seen = self.spark.read.schema("match_id long, bucket int, batch_id long").parquet(self.touched_dir)
+        seen = seen.filter(F.col("batch_id") <= batch_id).join(touched.select("match_id"), "match_id", "left_semi")
+        return [
+            f"{self.raw_dir}/bucket={r['bucket']}/batch_id={r['batch_id']}"
+            for r in seen.select("bucket", "batch_id").distinct().collect()
+        ]
+
+    def touched_league(self, touched: DataFrame, batch_id: int) -> League:
+        """The league of the touched matches, from all their stored records; other batches' folders are not read."""
         schema = T.StructType([
             *FD.FEED_SCHEMA.fields[:2], T.StructField("kind", T.StringType()), T.StructField("match_id", T.LongType()),
             T.StructField("match", FD.MATCH_RECORD), T.StructField("event", FD.EVENT_RECORD),
         ])
-        if buckets:
-            folders = [f"{self.raw_dir}/bucket={b}" for b in buckets]
-            stored = self.spark.read.schema(schema).option("basePath", self.raw_dir).parquet(*folders)
+        folders = self.record_folders(touched, batch_id)
+        if folders:
+            stored = self.spark.read.schema(schema).parquet(*folders)
         else:
             stored = self.spark.createDataFrame([], schema)
 
@@ -167,7 +178,7 @@ class FeedStreamJob:
             return SN.read_buckets(self.spark, self.published_dir, name, None, buckets, folders, like.schema)
 
         matches_in = self._buckets_of(touched)
-        league = self.touched_league(touched, matches_in)
+        league = self.touched_league(touched, batch_id)
         state, changed = {}, {}
         for name, rows in (("matches", league.matches), ("reports", league.reports())):
             kept = stored(name, matches_in, rows).join(touched, "match_id", "left_anti")
@@ -189,7 +200,7 @@ class FeedStreamJob:
         changed |= dict.fromkeys(("careers", "profiles"), players_in)
 
         # Matches in which a rating changed, and what their players did in them.
-        revised, revised_in = touched, matches_in
+        revised, revised_in, pairs_in = touched, matches_in, players_in
         if self.rules != LITERAL:  # only carried ratings reach other matches
             key = ["match_id", "player_id", "rating", "delta"]
             moved = careers.select(*key).join(old.select(*key), key, "left_anti").select("match_id")
@@ -211,7 +222,8 @@ class FeedStreamJob:
             stored("matches", revised_in, league.matches).join(touched, "match_id", "left_anti").unionByName(league.matches)
             .select("match_id", "kickoff"), "match_id",
         )
-        pairs_in = self._buckets_of(played.select("player_id"), before.select("player_id")) if has_previous else every
+        if has_previous and self.rules != LITERAL:
+            pairs_in = self._buckets_of(played.select("player_id"), before.select("player_id"))
         steps = stored("history", pairs_in, steps).join(revised, "match_id", "left_anti").unionByName(steps)
         state["history"] = C.running_chemistry(steps).checkpoint()
         state["chemistry"] = C.pair_chemistry(state["history"])
@@ -228,7 +240,7 @@ class FeedStreamJob:
         work_dir(self.spark)
         if not batch.isEmpty():
             touched = self.store_lines(numbered_lines(batch, batch_id), batch_id)
-            self.publish(*self.refresh(touched, batch_id), batch_id)
+            self.publish(*self.refresh(touched.select("match_id"), batch_id), batch_id)
 
     # -- running ------------------------------------------------------------------
     def start(self, stream: DataFrame, checkpoint_dir: str, processing_time: str | None = "4 seconds",
@@ -247,14 +259,16 @@ class FeedStreamJob:
 
     def decoded(self) -> DataFrame:
         """Every distinct decoded item with the lowest offset carrying it."""
-        raw = self.spark.read.parquet(self.raw_dir)
+        raw = self.spark.read.parquet(self.raw_dir).filter(F.col("kind") != FD.REJECT)
         first = raw.groupBy("kind", F.col("item_id").alias("id")).agg(
             F.min_by(F.struct("match_id", "feed_offset"), F.col("feed_offset")).alias("f")
         )
         return first.select("kind", "id", "f.match_id", "f.feed_offset")
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_dir)
+        """Undecodable lines with their offsets."""
+        raw = self.spark.read.parquet(self.raw_dir).filter(F.col("bucket") == REJECTS)
+        return raw.select("feed_offset", "arrived_at", "value", "batch_id")
 
 
 def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

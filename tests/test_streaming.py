@@ -150,6 +150,16 @@ def test_records_are_stored_once_per_bucket(spark, scratch):
     assert raw.filter("event.id = item_id AND event.matchId = match_id").count() == len(values) - 2
 
 
+def test_only_folders_of_touched_matches_are_read(spark, scratch):
+    """Matches 500 and 504 share a bucket; the later batch reads its own folder only.  The broken line is made up."""
+    job = FeedStreamJob(spark, f"{scratch}/state", players_frame(spark), teams_frame(spark), buckets=4)
+    job.store_lines(lines_frame(spark, feed_values(500, 1000) + ["{broken"]), 0)
+    later = job.store_lines(lines_frame(spark, feed_values(504, 2000)), 1)
+    assert job.record_folders(later, 1) == [f"{job.raw_dir}/bucket=0/batch_id=1"]
+    assert [r["value"] for r in job.rejects().collect()] == ["{broken"]
+    assert job.decoded().filter("kind = 'match'").count() == 2
+
+
 def test_buckets_are_written_by_several_tasks(spark, scratch):
     rows = spark.range(0, 80, 1, 1).selectExpr("id", "cast(id % 8 AS int) AS bucket")
     SN.publish(spark, scratch, {}, bucketed={"t": rows}, changed={"t": list(range(8))})
