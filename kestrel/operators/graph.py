@@ -5,18 +5,17 @@ hub never becomes one huge row: duplicate edges collapse into one weight
 ``count / out_degree``, edges to unranked nodes are dropped once up front, and each
 step is an equi-join on ``src`` followed by a sum on ``dst`` that Spark combines
 map-side before the shuffle (node 1 receives a tenth of all edges).  Iterative runs
-persist the edge table, and cut the lineage of the rank vector with a reliable
-checkpoint every few steps.
+write the edge table once and the rank vector after every step.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions import strip_ws
-from kestrel.session import work_dir
+from kestrel.session import fresh_dir
+from kestrel.sources.sinks import write_table
 
 DAMPING = 0.85
 BASE_RANK = 0.15
@@ -115,22 +114,21 @@ def rank_contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def _step(weighted: DataFrame, ranks: DataFrame) -> DataFrame:
+    """(node, rank, moved): ranks after one damped step, and by how much each of them changed."""
     received = (
         weighted.join(ranks.select(F.col("node").alias("src"), F.col("rank").alias("r")), "src")
         .groupBy(F.col("dst").alias("node"))
         .agg(F.sum(F.col("weight") * F.col("r")).alias("received"))
     )
-    return ranks.select("node").join(received, "node", "left").select(
-        "node",
-        F.round(
-            F.lit(BASE_RANK) + F.lit(DAMPING) * F.coalesce(F.col("received"), F.lit(0.0)), 5
-        ).alias("rank"),
+    rank = F.round(F.lit(BASE_RANK) + F.lit(DAMPING) * F.coalesce(F.col("received"), F.lit(0.0)), 5)
+    return ranks.select("node", "rank").join(received, "node", "left").select(
+        "node", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("moved")
     )
 
 
 def pagerank_step(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """One damped step: 0.15 + 0.85 * received, rounded to 5 places, for ranked nodes."""
-    return _step(weighted_edges(edges, ranks), ranks)
+    return _step(weighted_edges(edges, ranks), ranks).select("node", "rank")
 
 
 def pagerank_from_adjacency(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -140,62 +138,39 @@ def pagerank_from_adjacency(adjacency: DataFrame, ranks: DataFrame) -> DataFrame
 
 
 class _Iteration:
-    """Shared state of an iterative rank run: persisted edges, periodic checkpoints."""
-
-    def __init__(self, edges: DataFrame, checkpoint_every: int):
-        self.spark = edges.sparkSession
-        work_dir(self.spark)
-        self.ranks = link_initial_ranks(edges).checkpoint(eager=True)
-        # Not pre-partitioned by src: the per-step join then shuffles, which lets adaptive
-        # execution split a source with a huge out-degree (measured no slower locally).
-        self.weighted = weighted_edges(edges, self.ranks).persist(StorageLevel.MEMORY_AND_DISK)
-        self.checkpoint_every = max(1, checkpoint_every)
+    """Shared state of an iterative rank run: edges and ranks, both kept as written tables.
+
+    Every step starts from tables, so its plan stays small and adaptive execution chooses partitions and
+    joins by their size; cached frames would keep the plans and partition numbers of all steps before.
+    """
+
+    def __init__(self, edges: DataFrame):
+        self.folder = fresh_dir(edges.sparkSession, "ranks")
+        self.ranks = write_table(link_initial_ranks(edges), f"{self.folder}/0")
+        # Not partitioned by src: the join then shuffles unless the ranks are small, which lets adaptive
+        # execution split a source with a huge out-degree.
+        self.weighted = write_table(weighted_edges(edges, self.ranks), f"{self.folder}/edges")
         self.steps = 0
 
-    def advance(self) -> DataFrame:
-        new = _step(self.weighted, self.ranks)
+    def advance(self) -> None:
         self.steps += 1
-        if self.steps % self.checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        return new
-
-    def close(self) -> None:
-        self.weighted.unpersist()
+        self.ranks = write_table(_step(self.weighted, self.ranks), f"{self.folder}/{self.steps}")
 
 
-def pagerank_steps(edges: DataFrame, n: int = 20, checkpoint_every: int = 5) -> DataFrame:
+def pagerank_steps(edges: DataFrame, n: int = 20) -> DataFrame:
     """``n`` damped steps from rank 1 for every node with an outgoing edge."""
-    it = _Iteration(edges, checkpoint_every)
-    try:
-        previous = None
-        for _ in range(n):
-            new = it.advance()
-            if previous is not None and previous.is_cached:
-                previous.unpersist()
-            previous, it.ranks = it.ranks, new
-        return it.ranks.checkpoint(eager=True)
-    finally:
-        it.close()
-
-
-def pagerank_until_stable(edges: DataFrame, tol: float = 1e-4, max_steps: int = 100, checkpoint_every: int = 5) -> DataFrame:
+    it = _Iteration(edges)
+    for _ in range(n):
+        it.advance()
+    return it.ranks.select("node", "rank")
+
+
+def pagerank_until_stable(edges: DataFrame, tol: float = 1e-4, max_steps: int = 100) -> DataFrame:
     """Steps until no rank moves by more than ``tol`` (or ``max_steps``); adds ``steps``."""
-    it = _Iteration(edges, checkpoint_every)
-    try:
-        while it.steps < max_steps:
-            new = it.advance()
-            moved = (
-                it.ranks.join(new.withColumnRenamed("rank", "new_rank"), "node")
-                .agg(F.max(F.abs(F.col("new_rank") - F.col("rank"))).alias("d"))
-                .first()["d"]
-            )
-            if it.ranks.is_cached:
-                it.ranks.unpersist()
-            it.ranks = new
-            if moved is None or moved <= tol:
-                break
-        return it.ranks.withColumn("steps", F.lit(it.steps).cast("int")).checkpoint(eager=True)
-    finally:
-        it.close()
+    it = _Iteration(edges)
+    while it.steps < max_steps:
+        it.advance()
+        moved = it.ranks.agg(F.max("moved")).first()[0]
+        if moved is None or moved <= tol:
+            break
+    return it.ranks.select("node", "rank", F.lit(it.steps).cast("int").alias("steps"))

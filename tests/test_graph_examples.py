@@ -70,3 +70,11 @@ def test_edge_cleaning_matches_python(spark):
     df = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
     got = sorted(tuple(r) for r in G.link_edges(df).collect())
     assert got == expected
+
+
+def test_ranks_are_kept_as_tables(spark):
+    """Each step starts from written ranks, so no step carries the plans of the steps before."""
+    e = spark.createDataFrame([(1, "a", "b"), (2, "b", "a"), (3, "c", "a")], "line_no long, src string, dst string")
+    ranks = G.pagerank_until_stable(e)
+    assert ranks.inputFiles() and ranks.columns == ["node", "rank", "steps"]
+    assert {r["node"] for r in ranks.collect()} == {"a", "b", "c"}
