@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -44,6 +45,14 @@ def test_link_suggestions(spark, paths_per_part):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_suggestions_move_paths_once(spark):
+    """Pairs are counted where their source is ranked, so no step deals them out by both of their ends."""
+    df = spark.createDataFrame([("a", "b"), ("b", "c")], "src string, dst string")
+    plan = suggestions.link_suggestions(df)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(src" in plan
+    assert not re.search(r"hashpartitioning\(src#\d+, (share#\d+, )?dst#", plan)
+
+
 def test_pass_threat(spark):
     rng = random.Random(7)
     spot = lambda: (rng.choice([0.0, 100.0, 50.0, 101.0, None, rng.uniform(0, 100)]), float(rng.randrange(0, 101, 25)))
