@@ -3,8 +3,8 @@
 The core is the largest set of nodes that can all reach each other.  It is found by forward and
 backward reach: the nodes that a pivot reaches and that also reach the pivot are its set, and every
 other such set lies wholly inside one of the three remaining parts.  All parts that could still hold
-a larger set are searched at the same time, one pivot each, so the number of passes grows with the
-logarithm of the parts.
+a larger set are searched at the same time, one pivot each.  What is left of a part is first split into
+pieces that no link connects, each a part of its own, so that many separate sets take no more passes than one.
 
 Reach does not follow long paths link by link.  A node with a single source of links is reached exactly
 when that source is, so chains and trees are first folded onto their roots by pointer doubling; only the
@@ -98,6 +98,29 @@ def _folded(tree: DataFrame, tables: _Tables) -> DataFrame:
         before = moved
 
 
+def connected_pieces(edges: DataFrame, tables: _Tables | None = None) -> DataFrame:
+    """(node, part): the nodes of ``edges`` with the lowest node that links connect them to, whatever their direction.
+
+    Every node takes the lowest name among its neighbours and then the name that this node goes by, so names
+    also travel along themselves and far nodes need few steps.
+    """
+    tables = tables or _Tables(edges)
+    links = tables.keep(edges.select("src", "dst").union(_flipped(edges)).distinct())
+    named = tables.keep(links.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), "src").alias("part")))
+    while True:
+        near = links.join(named.select(F.col("node").alias("dst"), "part"), "dst").select(F.col("src").alias("node"), "part")
+        lowest = tables.keep(
+            near.withColumn("own", F.lit(None).cast("string")).unionByName(named.withColumn("own", F.col("part")))
+            .groupBy("node").agg(F.min("part").alias("part"), F.max("own").alias("own"))
+        )
+        above = lowest.select(F.col("node").alias("part"), F.col("part").alias("higher"))
+        named = tables.keep(lowest.join(above, "part").select("node", F.col("higher").alias("part"), "own"))
+        moved = not named.filter("part != own").isEmpty()
+        named = named.select("node", "part")
+        if not moved:
+            return named
+
+
 @dataclass
 class _Largest:
     """The best set found so far; among equally large ones the one with the lowest identifier wins."""
@@ -179,12 +202,11 @@ def _within(parts: DataFrame, edges: DataFrame, best: _Largest, tables: _Tables)
     src = parts.select(F.col("node").alias("src"), "part")
     dst = parts.select(F.col("node").alias("dst"), F.col("part").alias("dst_part"))
     inner = tables.keep(edges.join(src, "src").join(dst, "dst").filter("part = dst_part").select("src", "dst"))
-    inner = _flipped(_without_trees(_flipped(_without_trees(inner, tables)), tables)).join(src, "src")
-    nodes = inner.select("part", F.col("src").alias("node")).union(inner.select("part", F.col("dst").alias("node"))).distinct()
-    nodes = tables.keep(nodes)
+    inner = _flipped(_without_trees(_flipped(_without_trees(inner, tables)), tables))
+    nodes = connected_pieces(inner, tables)
     able = nodes.groupBy("part").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("lowest")).filter(best.beaten_by())
     able = tables.keep(able.select("part"))
     return (
         nodes.join(able, "part", "left_semi").select("node", "part"),
-        tables.keep(inner.join(able, "part", "left_semi").select("src", "dst")),
+        tables.keep(inner.join(nodes.withColumnRenamed("node", "src"), "src").join(able, "part", "left_semi").select("src", "dst")),
     )

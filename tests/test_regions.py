@@ -85,3 +85,18 @@ def test_random_graphs(spark, nodes, links):
 
 def test_no_edges(spark):
     assert found_regions(spark, []) == {}
+
+
+def test_separate_sets_are_searched_together(spark, monkeypatch):
+    """Rings of 2 to 9 nodes without a link between them take two searches, not one for every ring."""
+    searches, search = [], R.reached_nodes
+    monkeypatch.setattr(R, "reached_nodes", lambda *a: searches.append(a) or search(*a))
+    pairs = as_text((10 * n + i, 10 * n + (i + 1) % n) for n in range(2, 10) for i in range(n))
+    assert found_regions(spark, pairs) == expected_regions(pairs)
+    assert len(searches) <= 6  # ahead and behind, for each search and for the regions
+
+
+def test_connected_pieces(spark):
+    pairs = as_text([*CHAIN[:40], (900, 40), (500, 501), (502, 501), (7, 3)])
+    found = {r["node"]: r["part"] for r in R.connected_pieces(spark.createDataFrame(pairs, "src string, dst string")).collect()}
+    assert found == {n: "500" if n in ("500", "501", "502") else "0" for p in pairs for n in p}
