@@ -14,7 +14,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,16 @@ from pyspark.sql import types as T
 MANIFEST = "_manifest"
 
 
+def at_once(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """``work`` on every item at the same time, for small Spark jobs that would leave most cores idle one by one."""
+    items = list(items)
+    if len(items) < 2:
+        return [work(item) for item in items]
+    with ThreadPoolExecutor(len(items)) as pool:
+        # Every thread gets a function of its own, which carries the caller's job properties over.
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]]
+
+
 def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{root}/{MANIFEST}")
@@ -65,16 +78,22 @@ def publish(
             df.write.json(f"{path}_json")
         rows[name] = spark.read.parquet(path).count() if count_rows else None
     entries = [(version, name, n, folder) for name, n in rows.items()]
-    for name, df in (bucketed or {}).items():
+
+    def write_buckets(table: tuple[str, DataFrame]) -> list[tuple]:
+        name, df = table
         path, buckets = f"{root}/{folder}/{name}", (changed or {}).get(name, [])
         # A fixed number of tasks: small tables would otherwise go to a single task that writes all buckets in turn.
         df.repartition(max(1, len(buckets)), "bucket").write.partitionBy("bucket").parquet(path)
         files = spark.read.schema(df.schema).parquet(path).inputFiles()
         present = {int(found[1]) for f in files if (found := re.search(r"/bucket=(-?\d+)/[^/]*$", f))}
+        written = [(version, f"{name}/bucket={b}", None, folder if b in present else None) for b in buckets]
         if not present:  # an empty file keeps the columns known while no bucket has rows
             spark.createDataFrame([], df.drop("bucket").schema).write.parquet(f"{path}/columns")
-            entries.append((version, f"{name}/columns", None, folder))
-        entries += [(version, f"{name}/bucket={b}", None, folder if b in present else None) for b in buckets]
+            written.append((version, f"{name}/columns", None, folder))
+        return written
+
+    for written in at_once(spark, write_buckets, (bucketed or {}).items()):
+        entries += written
     entry = spark.createDataFrame(
         entries,
         "version int, table_name string, rows bigint, folder string",

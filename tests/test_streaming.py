@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+
+from pyspark.sql.classic.dataframe import DataFrame
+
 from kestrel.operators import chemistry as C
 from kestrel.operators.metrics import CORRECTED, LITERAL
 from kestrel.operators.ratings import FACT_COLUMNS
@@ -166,3 +170,12 @@ def test_buckets_are_written_by_several_tasks(spark, scratch):
     stored = SN.read_buckets(spark, scratch, "t")
     assert len({f.rsplit("/", 1)[1].split("-")[1] for f in stored.inputFiles()}) > 1
     assert sorted(r["id"] for r in stored.select("id").collect()) == list(range(80))
+
+
+def test_tables_of_a_version_are_written_at_the_same_time(spark, scratch, monkeypatch):
+    """Both writes wait for each other before they look at their files, so one after another would never end."""
+    meeting, files = threading.Barrier(2, timeout=60), DataFrame.inputFiles
+    monkeypatch.setattr(DataFrame, "inputFiles", lambda df: meeting.wait() is not None and files(df))
+    rows = spark.range(0, 8, 1, 1).selectExpr("id", "cast(id % 2 AS int) AS bucket")
+    SN.publish(spark, scratch, {}, bucketed={"a": rows, "b": rows}, changed={"a": [0, 1], "b": [0, 1]})
+    assert SN.read_buckets(spark, scratch, "a").count() == SN.read_buckets(spark, scratch, "b").count() == 8
