@@ -16,6 +16,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
@@ -36,6 +37,12 @@ def at_once(spark: SparkSession, work: Callable, items: Iterable) -> list:
         return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]]
 
 
+def _listed_together(spark: SparkSession, folders: list) -> list[list]:
+    """``folders`` in groups that Spark lists at once; for more it starts a job, which takes longer than listing a few groups."""
+    n = max(1, int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold")))
+    return [folders[i:i + n] for i in range(0, len(folders), n)]
+
+
 def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{root}/{MANIFEST}")
@@ -51,6 +58,54 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return m.agg(F.max("version")).first()[0]
 
 
+class NewVersion:
+    """A version in the making.  Its tables can be written at any time and side by side; readers see them once it is committed."""
+
+    def __init__(self, spark: SparkSession, root: str, version: int):
+        self.spark = spark
+        self.root = root
+        self.version = version
+        self.folder = f"v={version}/{uuid.uuid4().hex}"
+        self.entries: list[tuple] = []
+
+    def write_table(self, name: str, df: DataFrame, as_json: bool = False, count_rows: bool = True) -> int | None:
+        """Write a whole table; returns its row count, counted from the written files (None without ``count_rows``)."""
+        path = f"{self.root}/{self.folder}/{name}"
+        df.write.parquet(path)
+        if as_json:
+            df.write.json(f"{path}_json")
+        rows = self.spark.read.parquet(path).count() if count_rows else None
+        self.entries.append((self.version, name, rows, self.folder))
+        return rows
+
+    def write_buckets(self, name: str, df: DataFrame, buckets: list[int]) -> DataFrame:
+        """Write all rows of these ``buckets`` of a table with a column ``bucket``; returns them as written."""
+        path = f"{self.root}/{self.folder}/{name}"
+        # A fixed number of tasks: small tables would otherwise go to a single task that writes all buckets in turn.
+        tasks = max(1, min(len(buckets), 2 * self.spark.sparkContext.defaultParallelism))
+        df.repartition(tasks, "bucket").write.partitionBy("bucket").parquet(path)
+        parts, present = [], set()
+        for group in _listed_together(self.spark, buckets):
+            folders = f"{path}/bucket={{{','.join(map(str, group))}}}"
+            try:
+                part = self.spark.read.schema(df.schema).option("basePath", path).parquet(folders)
+            except AnalysisException:  # none of these buckets has rows
+                continue
+            parts.append(part.select(*df.columns))
+            present |= {int(found[1]) for f in part.inputFiles() if (found := re.search(r"/bucket=(-?\d+)/[^/]*$", f))}
+        self.entries += [(self.version, f"{name}/bucket={b}", None, self.folder if b in present else None) for b in buckets]
+        if parts:
+            return reduce(DataFrame.union, parts)
+        # An empty file keeps the columns known while no bucket has rows.
+        self.spark.createDataFrame([], df.drop("bucket").schema).write.parquet(f"{path}/columns")
+        self.entries.append((self.version, f"{name}/columns", None, self.folder))
+        return self.spark.createDataFrame([], df.schema)
+
+    def commit(self) -> None:
+        entry = self.spark.createDataFrame(self.entries, "version int, table_name string, rows bigint, folder string")
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{MANIFEST}")
+
+
 def publish(
     spark: SparkSession,
     root: str,
@@ -69,36 +124,10 @@ def publish(
     """
     if version is None:
         version = (latest_version(spark, root) or 0) + 1
-    folder = f"v={version}/{uuid.uuid4().hex}"
-    rows: dict[str, int | None] = {}
-    for name, df in tables.items():
-        path = f"{root}/{folder}/{name}"
-        df.write.parquet(path)
-        if name in json_tables:
-            df.write.json(f"{path}_json")
-        rows[name] = spark.read.parquet(path).count() if count_rows else None
-    entries = [(version, name, n, folder) for name, n in rows.items()]
-
-    def write_buckets(table: tuple[str, DataFrame]) -> list[tuple]:
-        name, df = table
-        path, buckets = f"{root}/{folder}/{name}", (changed or {}).get(name, [])
-        # A fixed number of tasks: small tables would otherwise go to a single task that writes all buckets in turn.
-        df.repartition(max(1, len(buckets)), "bucket").write.partitionBy("bucket").parquet(path)
-        files = spark.read.schema(df.schema).parquet(path).inputFiles()
-        present = {int(found[1]) for f in files if (found := re.search(r"/bucket=(-?\d+)/[^/]*$", f))}
-        written = [(version, f"{name}/bucket={b}", None, folder if b in present else None) for b in buckets]
-        if not present:  # an empty file keeps the columns known while no bucket has rows
-            spark.createDataFrame([], df.drop("bucket").schema).write.parquet(f"{path}/columns")
-            written.append((version, f"{name}/columns", None, folder))
-        return written
-
-    for written in at_once(spark, write_buckets, (bucketed or {}).items()):
-        entries += written
-    entry = spark.createDataFrame(
-        entries,
-        "version int, table_name string, rows bigint, folder string",
-    )
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
+    new = NewVersion(spark, root, version)
+    rows = {name: new.write_table(name, df, name in json_tables, count_rows) for name, df in tables.items()}
+    at_once(spark, lambda t: new.write_buckets(*t, (changed or {}).get(t[0], [])), (bucketed or {}).items())
+    new.commit()
     return version, rows
 
 
@@ -147,7 +176,9 @@ def read_buckets(
         if schema is not None and any(name.startswith(f"{table}/") for name in folders):
             return spark.createDataFrame([], schema)  # the table has rows, but none in these buckets
         raise FileNotFoundError(f"no published version of {table} under {root}")
-    return (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
+    if schema is None:
+        return spark.read.parquet(*paths)
+    return reduce(DataFrame.union, [spark.read.schema(schema).parquet(*group) for group in _listed_together(spark, paths)])
 
 
 def read_json_table(spark: SparkSession, root: str, table: str, schema, version: int | None = None) -> DataFrame:

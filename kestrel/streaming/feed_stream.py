@@ -29,6 +29,7 @@ resumes at the first uncommitted batch and every line counts exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -166,8 +167,8 @@ class FeedStreamJob:
         return League.of_records(records("match"), records("event"), self.players_raw, self.teams_raw)
 
     # -- steps 3 and 4 ------------------------------------------------------------
-    def refresh(self, touched: DataFrame, batch_id: int) -> tuple[dict[str, DataFrame], dict[str, list[int]]]:
-        """New contents of all changed buckets, and which these are, per table."""
+    def refresh(self, touched: DataFrame, batch_id: int, version: SN.NewVersion) -> None:
+        """Write the new contents of all changed buckets; tables that do not need each other are made side by side."""
         folders = SN.bucket_folders(self.spark, self.published_dir, batch_id)
         has_previous = bool(folders)
         every = list(range(self.buckets))
@@ -177,70 +178,98 @@ class FeedStreamJob:
                 return like.limit(0)
             return SN.read_buckets(self.spark, self.published_dir, name, None, buckets, folders, like.schema)
 
+        def write(name: str, rows: DataFrame, buckets: list[int]) -> DataFrame:
+            return self.write(version, name, rows, buckets if has_previous else every)
+
         matches_in = self._buckets_of(touched)
         league = self.touched_league(touched, batch_id)
-        state, changed = {}, {}
-        for name, rows in (("matches", league.matches), ("reports", league.reports())):
+
+        def write_matches(name: str, rows: DataFrame) -> None:
             kept = stored(name, matches_in, rows).join(touched, "match_id", "left_anti")
-            state[name], changed[name] = kept.unionByName(rows), matches_in
+            write(name, kept.unionByName(rows), matches_in)
 
+        self._at_once(
+            lambda: write_matches("matches", league.matches),
+            lambda: write_matches("reports", league.reports()),
+            lambda: self._refresh_players(touched, league, matches_in, stored, write, has_previous),
+        )
+
+    def _refresh_players(
+        self, touched: DataFrame, league: League, matches_in: list[int], stored: Callable, write: Callable, has_previous: bool
+    ) -> None:
         # Careers of the players who are or were in a touched match.
         fresh = league.facts(self.rules).join(league.matches.select("match_id", "kickoff"), "match_id")
         before = stored("facts", matches_in, fresh.drop("kickoff")).join(touched, "match_id", "left_semi")
-        players_in = self._buckets_of(fresh.select("player_id"), before.select("player_id")) if has_previous else every
+        players_in = list(range(self.buckets))
+        if has_previous:
+            players_in = self._buckets_of(fresh.select("player_id"), before.select("player_id"))
         old = stored("careers", players_in, fresh)
-        careers = old.join(touched, "match_id", "left_anti").unionByName(fresh)
-        if self.rules != LITERAL:
-            careers = R.carried_ratings(careers)
-        careers = careers.select(*fresh.columns).checkpoint()
-        kickoffs = careers.select("match_id", "kickoff").distinct()
-        here = D.players_clean(self.players_raw).filter(self._bucket("player_id").isin(players_in))
-        state["careers"] = careers
-        state["profiles"] = R.player_profiles(here, careers.drop("kickoff"), kickoffs, self.rules)
-        changed |= dict.fromkeys(("careers", "profiles"), players_in)
-
-        # Matches in which a rating changed, and what their players did in them.
-        revised, revised_in, pairs_in = touched, matches_in, players_in
-        if self.rules != LITERAL:  # only carried ratings reach other matches
+
+        def write_careers() -> DataFrame:
+            careers = old.join(touched, "match_id", "left_anti").unionByName(fresh)
+            if self.rules != LITERAL:
+                careers = R.carried_ratings(careers)
+            return write("careers", careers.select(*fresh.columns), players_in)
+
+        def write_profiles(careers: DataFrame) -> None:
+            kickoffs = careers.select("match_id", "kickoff").distinct()
+            here = D.players_clean(self.players_raw).filter(self._bucket("player_id").isin(players_in))
+            write("profiles", R.player_profiles(here, careers.drop("kickoff"), kickoffs, self.rules), players_in)
+
+        def write_facts(rated: DataFrame, revised: DataFrame, revised_in: list[int]) -> DataFrame:
+            new_facts = rated.drop("kickoff").join(revised, "match_id", "left_semi")
+            facts = (
+                stored("facts", revised_in, new_facts)
+                .join(touched, "match_id", "left_anti")
+                .join(new_facts.select("match_id", "player_id"), ["match_id", "player_id"], "left_anti")
+                .unionByName(new_facts)
+            )
+            return write("facts", facts, revised_in)
+
+        def write_pairs(played: DataFrame, rated: DataFrame, revised: DataFrame, pairs_in: list[int]) -> None:
+            # A pair's chemistry is summed up again from its steps.
+            steps = C.player_pairs(played, self.rules).join(rated.select("match_id", "kickoff").distinct(), "match_id")
+            steps = stored("history", pairs_in, steps).join(revised, "match_id", "left_anti").unionByName(steps)
+            history = write("history", C.running_chemistry(steps), pairs_in)
+            write("chemistry", C.pair_chemistry(history), pairs_in)
+
+        if self.rules == LITERAL:  # ratings of one match do not reach others
+            self._at_once(
+                lambda: write_profiles(write_careers()),
+                lambda: write_facts(fresh, touched, matches_in),
+                lambda: write_pairs(fresh, fresh, touched, players_in),
+            )
+            return
+
+        careers = write_careers()
+
+        def write_revised() -> None:
+            # Matches in which a rating changed, and what their players did in them.
             key = ["match_id", "player_id", "rating", "delta"]
             moved = careers.select(*key).join(old.select(*key), key, "left_anti").select("match_id")
             revised = moved.union(touched).distinct().checkpoint()
-            revised_in = self._buckets_of(revised)
-        new_facts = careers.drop("kickoff").join(revised, "match_id", "left_semi")
-        facts = (
-            stored("facts", revised_in, new_facts)
-            .join(touched, "match_id", "left_anti")
-            .join(new_facts.select("match_id", "player_id"), ["match_id", "player_id"], "left_anti")
-            .unionByName(new_facts)
-            .checkpoint()
-        )
-        state["facts"], changed["facts"] = facts, revised_in
+            played = write_facts(careers, revised, self._buckets_of(revised)).join(revised, "match_id", "left_semi")
+            pairs_in = players_in
+            if has_previous:
+                pairs_in = self._buckets_of(played.select("player_id"), before.select("player_id"))
+            write_pairs(played, careers, revised, pairs_in)
 
-        # Pairs of those matches; a pair's chemistry is summed up again from its steps.
-        played = facts.join(revised, "match_id", "left_semi")
-        steps = C.player_pairs(played, self.rules).join(
-            stored("matches", revised_in, league.matches).join(touched, "match_id", "left_anti").unionByName(league.matches)
-            .select("match_id", "kickoff"), "match_id",
-        )
-        if has_previous and self.rules != LITERAL:
-            pairs_in = self._buckets_of(played.select("player_id"), before.select("player_id"))
-        steps = stored("history", pairs_in, steps).join(revised, "match_id", "left_anti").unionByName(steps)
-        state["history"] = C.running_chemistry(steps).checkpoint()
-        state["chemistry"] = C.pair_chemistry(state["history"])
-        changed |= dict.fromkeys(("history", "chemistry"), pairs_in)
-        return state, changed if has_previous else dict.fromkeys(changed, every)
-
-    def publish(self, state: dict[str, DataFrame], changed: dict[str, list[int]], batch_id: int) -> None:
-        bucketed = {name: df.withColumn("bucket", self._bucket(BUCKET_KEYS[name])) for name, df in state.items()}
-        SN.publish(
-            self.spark, self.published_dir, {}, version=batch_id + 1, count_rows=False, bucketed=bucketed, changed=changed
-        )
+        self._at_once(lambda: write_profiles(careers), write_revised)
+
+    def _at_once(self, *steps: Callable) -> None:
+        SN.at_once(self.spark, lambda step: step(), steps)
+
+    def write(self, version: SN.NewVersion, name: str, rows: DataFrame, buckets: list[int]) -> DataFrame:
+        """Write changed buckets of one table; returns their rows as written."""
+        return version.write_buckets(name, rows.withColumn("bucket", self._bucket(BUCKET_KEYS[name])), buckets).drop("bucket")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         work_dir(self.spark)
         if not batch.isEmpty():
             touched = self.store_lines(numbered_lines(batch, batch_id), batch_id)
-            self.publish(*self.refresh(touched.select("match_id"), batch_id), batch_id)
+            version = SN.NewVersion(self.spark, self.published_dir, batch_id + 1)
+            self.refresh(touched.select("match_id"), batch_id, version)
+            version.commit()
 
     # -- running ------------------------------------------------------------------
     def start(self, stream: DataFrame, checkpoint_dir: str, processing_time: str | None = "4 seconds",

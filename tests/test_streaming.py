@@ -179,3 +179,32 @@ def test_tables_of_a_version_are_written_at_the_same_time(spark, scratch, monkey
     rows = spark.range(0, 8, 1, 1).selectExpr("id", "cast(id % 2 AS int) AS bucket")
     SN.publish(spark, scratch, {}, bucketed={"a": rows, "b": rows}, changed={"a": [0, 1], "b": [0, 1]})
     assert SN.read_buckets(spark, scratch, "a").count() == SN.read_buckets(spark, scratch, "b").count() == 8
+
+
+def test_many_buckets_are_read_without_listing_jobs(spark, scratch):
+    rows = spark.range(0, 80, 1, 2).selectExpr("id", "cast(id % 40 AS int) AS bucket")
+    SN.publish(spark, scratch, {}, bucketed={"t": rows}, changed={"t": list(range(41))})
+    folders, group = SN.bucket_folders(spark, scratch), "reads-many-buckets"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        stored = SN.read_buckets(spark, scratch, "t", None, list(range(41)), folders, rows.select("id").schema)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(r["id"] for r in stored.collect()) == list(range(80))
+
+
+def test_independent_tables_of_a_batch_are_made_at_the_same_time(spark, scratch, monkeypatch):
+    """Five tables wait for each other before they are written, so one after another would never end."""
+    meeting, write = threading.Barrier(5, timeout=120), FeedStreamJob.write
+
+    def waits(job, version, name, rows, buckets):
+        if name not in ("profiles", "chemistry"):  # these are made from careers and history
+            meeting.wait()
+        return write(job, version, name, rows, buckets)
+
+    monkeypatch.setattr(FeedStreamJob, "write", waits)
+    job = FeedStreamJob(spark, f"{scratch}/state", players_frame(spark), teams_frame(spark), buckets=4)
+    values = feed_values(500, 1000)
+    job.process_batch(lines_frame(spark, values), 0)
+    assert _rows(job.latest("facts"), FACT_COLUMNS) == _rows(league(spark, values).facts(LITERAL), FACT_COLUMNS)
